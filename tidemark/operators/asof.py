@@ -40,7 +40,10 @@ def latest_right_per_time(
     right: DataFrame, by: str, on: str, tie_break: Sequence[str], payload: Sequence[str]
 ) -> DataFrame:
     """One right row per (``by``, ``on``): the greatest ``tie_break``, with its payload."""
-    return right.groupBy(by, on).agg(*_greatest_by(list(tie_break), payload))
+    aggs = _greatest_by(list(tie_break), payload)
+    if not aggs:
+        return right.select(by, on).distinct()
+    return right.groupBy(by, on).agg(*aggs)
 
 
 def _greatest_by(order: list[str], payload: Sequence[str]) -> list[Column]:
@@ -135,12 +138,17 @@ def _bucket_seeds(lefts: DataFrame, rights: DataFrame, by: str, match_type) -> D
     # Right times are unique per key here, so the latest time identifies the row.
     names = match_type.fieldNames()
     time_field = names[0]
-    right_buckets = (
-        rights.select(by, _B, f"{_M}.*")
-        .groupBy(by, _B)
-        .agg(*_greatest_by([time_field], names[1:]))
-        .select(by, _B, F.lit(1).alias(_S), F.struct(*names).alias(_M))
-    )
+    if len(names) == 1:
+        right_buckets = rights.groupBy(by, _B).agg(F.max(f"{_M}.{time_field}").alias(time_field)).select(
+            by, _B, F.lit(1).alias(_S), F.struct(time_field).alias(_M)
+        )
+    else:
+        right_buckets = (
+            rights.select(by, _B, f"{_M}.*")
+            .groupBy(by, _B)
+            .agg(*_greatest_by([time_field], names[1:]))
+            .select(by, _B, F.lit(1).alias(_S), F.struct(*names).alias(_M))
+        )
     # Per key this window sees at most two rows per bucket of the time span.
     running = (
         Window.partitionBy(by)

@@ -35,7 +35,7 @@ def findings(checks: Mapping[str, DataFrame]) -> DataFrame:
     out = None
     for name, df in checks.items():
         tagged = df.select(F.lit(name).alias("check"), *df.columns)
-        out = tagged if out is None else out.unionByName(tagged)
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
     return out
 
 
@@ -120,17 +120,23 @@ def check_min_observations(report: DataFrame, minimum: int = 20) -> DataFrame:
     are unpivoted, so the report is read and sorted once.
     """
     per_security = Window.partitionBy("security_id")
+    counted = report.select(
+        "security_id",
+        "snap_time",
+        *STDEV_COLUMNS,
+        *[F.count(c).over(per_security).alias(f"__n_{c}") for c in STDEV_COLUMNS],
+    )
     cells = F.array(
         *[
             F.struct(
                 F.lit(c).alias("stdev_column"),
                 F.col(c).isNotNull().alias("has"),
-                F.count(c).over(per_security).alias("non_null"),
+                F.col(f"__n_{c}").alias("non_null"),
             )
             for c in STDEV_COLUMNS
         ]
     )
-    stacked = report.select("security_id", "snap_time", F.explode(cells).alias("cell"))
+    stacked = counted.select("security_id", "snap_time", F.explode(cells).alias("cell"))
     return stacked.where(F.col("cell.has") & (F.col("cell.non_null") < minimum)).select(
         "security_id", "snap_time", "cell.stdev_column", "cell.non_null"
     )

@@ -371,6 +371,15 @@ def recurrence_window(
             F.avg(v).over(frame).alias(f"__m0_{c}"),
             (F.var_samp(v).over(frame) * (window - 1)).alias(f"__q0_{c}"),
             F.lag(valid).over(w).alias(f"__pv_{c}"),
+            F.coalesce(F.lag(v).over(w) != v, F.lit(True)).alias(f"__chg_{c}"),
+        )
+        out = out.select(
+            "*",
+            (
+                F.col("idx")
+                - F.max(F.when(F.col(f"__chg_{c}"), F.col("idx"))).over(run)
+                + 1
+            ).alias(f"__same_{c}"),
         )
         opens = valid & ~F.coalesce(F.col(f"__pv_{c}"), F.lit(False))
         out = out.select(
@@ -391,9 +400,14 @@ def recurrence_window(
         out = out.select("*", prev_mean.alias(f"__pmean_{c}"))
         step = (x - old) * (x - mean + old - F.col(f"__pmean_{c}"))
         m2 = F.first(f"__q0_{c}").over(seg_run) + F.sum(F.when(later, step).otherwise(0.0)).over(seg_run)
+        # A window of equal values has no spread at all; a counter of equal
+        # neighbours keeps the accumulated rounding of the updates out of it.
+        flat = F.col(f"__same_{c}") >= window
         out = out.select(
             "*",
-            F.when(valid, F.sqrt(F.greatest(m2, F.lit(0.0)) / (window - 1))).alias(f"{c}_recur"),
+            F.when(valid & flat, F.lit(0.0))
+            .when(valid, F.sqrt(F.greatest(m2, F.lit(0.0)) / (window - 1)))
+            .alias(f"{c}_recur"),
         )
-        out = out.drop(*[f"__{p}_{c}" for p in ("x", "old", "m0", "q0", "pv", "seg", "k", "mean", "pmean")])
+        out = out.drop(*[f"__{p}_{c}" for p in ("x", "old", "m0", "q0", "pv", "chg", "same", "seg", "k", "mean", "pmean")])
     return out
