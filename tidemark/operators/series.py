@@ -411,3 +411,19 @@ def recurrence_window(
         )
         out = out.drop(*[f"__{p}_{c}" for p in ("x", "old", "m0", "q0", "pv", "chg", "same", "seg", "k", "mean", "pmean")])
     return out
+
+
+def gap_alerts(series: DataFrame) -> DataFrame:
+    """One alert per row that breaks hourly contiguity: the previous row's time and the gap.
+
+    A repeated row alerts once per extra copy, with a gap of zero.
+    """
+    broken = series.where(F.col("broken") | (F.col("copies") >= 2))
+    rows = expand_copies(broken)
+    first = F.col("copy") == 1
+    return rows.where(~first | F.col("broken")).select(
+        KEY,
+        F.when(first, F.col("prev_time")).otherwise(F.col(TIME)).alias("prev_snap_time"),
+        TIME,
+        F.when(first, F.col("delta_us")).otherwise(F.lit(0).cast("long")).alias("gap_us"),
+    )

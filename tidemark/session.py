@@ -46,11 +46,12 @@ def run_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, "runs", uuid.uuid4().hex, *parts)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the checkpointed frame.
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` in the shared folder and return it read back.
 
-    Used where a result feeds several later actions: a reliable checkpoint
-    survives executor loss, unlike cached blocks.
+    Cuts the lineage with one computation of ``df`` (a reliable RDD checkpoint
+    of an uncached plan would compute it twice), and the staged copy survives
+    executor loss.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
