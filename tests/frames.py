@@ -92,4 +92,4 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
-    return con.sql(sql).fetch_arrow_table().to_pandas()
+    return con.sql(sql).to_arrow_table().to_pandas()

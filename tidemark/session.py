@@ -28,14 +28,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Register the shared folder with the SparkContext for ``DataFrame.checkpoint``."""
-    path = shared_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, e.g. ``work_path(spark, "tables", "report")``."""
     return os.path.join(shared_dir(spark), "tidemark", *parts)
