@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.frames import assert_same_rows, duckdb_result
-from tidemark.plans import fx_jobs, pipelines, stdev_jobs
+from tidemark.plans import both_jobs, fx_jobs, stdev_jobs
 from tidemark.plans.reference_sql import QUERY_STATEMENTS, statement
 
 QUERIES = {
@@ -42,7 +42,7 @@ QUERIES = {
     "check_min_observations": stdev_jobs.check_min_observations,
     "check_non_negative": stdev_jobs.check_non_negative,
     "report_value_counts": stdev_jobs.report_value_counts,
-    "validation_summary": pipelines.validation_summary,
+    "validation_summary": both_jobs.validation_summary,
     "snap_value_quality_by_security": stdev_jobs.snap_value_quality_by_security,
     "snap_runs": stdev_jobs.snap_runs,
     "snap_run_summary": stdev_jobs.snap_run_summary,

@@ -17,7 +17,7 @@ Rules, per tick:
 
 The plan resolves spot rates once per distinct (pair, tick time) with the
 bucketed as-of join, joins them back to the ticks, then attaches the pair
-reference with a size-checked broadcast. The reference is joined last so its
+reference with a size-checked broadcast. The pair reference is joined last so its
 columns are not carried through the shuffles.
 """
 
@@ -184,7 +184,7 @@ def end_of_day_converted_price(converted: DataFrame) -> DataFrame:
 
 
 def unsupported_pair_codes(ticks: DataFrame, pair_ref: DataFrame) -> DataFrame:
-    """Tick pair codes absent from the reference, and whether trimming and upper-casing finds them."""
+    """Tick pair codes absent from the pair reference, and whether trimming and upper-casing finds them."""
     codes, _ = bounded_broadcast(pair_ref.select("ccy_pair").distinct())
     unknown = (
         ticks.groupBy("ccy_pair")

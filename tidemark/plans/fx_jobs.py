@@ -145,17 +145,17 @@ def conversion_outcomes_by_pair_day(spark: SparkSession, folder: str) -> DataFra
 
 
 def unsupported_pair_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Tick pair codes missing from the reference, and whether cleanup would find them."""
+    """Tick pair codes missing from the pair reference, and whether cleanup would find them."""
     return conversion.unsupported_pair_codes(load(spark, folder, "price_ticks"), load(spark, folder, "pair_ref"))
 
 
 def check_unique_pair(spark: SparkSession, folder: str) -> DataFrame:
-    """Pair codes listed more than once in the reference."""
+    """Pair codes listed more than once in the pair reference."""
     return checks.check_unique_pair(load(spark, folder, "pair_ref"))
 
 
 def pair_ref_key_unique(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether ``ccy_pair`` is a key of the reference."""
+    """Whether ``ccy_pair`` is a key of the pair reference."""
     return checks.pair_ref_key_unique(load(spark, folder, "pair_ref"))
 
 
