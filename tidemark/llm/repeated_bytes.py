@@ -10,12 +10,13 @@ Only some suffixes need sorting. In every string of 200 bytes, the run of 64 byt
 with the smallest hash is an anchor; equal strings have it at the same place. So
 the suffixes at anchors are sorted first. If all that surrounds an anchor occurs
 elsewhere, every string with this anchor is repeated. If only the anchor does, its
-strings are sorted one by one.
+strings are sorted in small groups in the same way, and then one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,10 @@ _ANCHOR = 64
 #: Anchors that one string of LENGTH bytes chooses from.
 _CHOICE = LENGTH - _ANCHOR + 1
 _HALF = LENGTH // 2
+#: Strings with neighbouring starts that are compared together.
+_GROUP = 16
+#: Up to this many rows are broadcast to find their texts; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 
 
 def _sliding(values: np.ndarray, best: np.ufunc, size: int) -> np.ndarray:
@@ -77,27 +82,52 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             around = span_hashes(texts.values, first + low, first + high + LENGTH) if len(owner) else anchor
             around = mix(around + (place - first - low).astype(np.uint64))
             ids = (batch.column(k).take(pa.array(owner + row)) for k in (0, 1))
-            yield _batch(dict(zip(("id", "text_hash"), ids)) | {"token_a": anchor, "token_b": around, "low": low, "high": high})
+            yield _batch(dict(zip(("id", "text_hash"), ids)) | {"token_a": anchor, "token_b": around, "low": low, "high": high, "align": (place - first) % _GROUP})
 
 
-def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The strings around some anchors of each text, once for each start."""
-    for batch in batches:
-        lows, highs = batch.column(3).to_pylist(), batch.column(4).to_pylist()
-        for row, texts in blocks(batch.column(2)):
-            found = [
-                np.unique(np.concatenate([np.arange(a, b + 1) for a, b in zip(lows[k], highs[k])])) + first
-                for k, first in enumerate(texts.bounds[:-1].tolist(), row)
-            ]
-            owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            start = np.concatenate(found)
-            halves = (span_hashes(texts.values, start + at, start + at + _HALF) for at in (0, _HALF))
-            ids = (batch.column(k).take(pa.array(owner + row)) for k in (0, 1))
-            low = start - texts.bounds[owner]
-            yield _batch(dict(zip(("id", "text_hash"), ids)) | dict(zip(("token_a", "token_b"), halves)) | {"low": low, "high": low})
+def _ranges(lows: list[int], highs: list[int], aligns: list[int], size: int) -> np.ndarray:
+    """The starts from each low to each high in ranges of ``size`` starts, as distinct rows (low, high, first)."""
+    found = []
+    for low, high, align in zip(lows, highs, aligns):
+        firsts = np.arange(low - (low - align) % size, high + 1, size)
+        found.append(np.stack([np.maximum(firsts, low), np.minimum(firsts + size - 1, high), firsts], axis=1))
+    return np.unique(np.concatenate(found), axis=0)
+
+
+def _string_rows(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Splits the given strings of each text into groups of ``size``.
+
+    ``token_a`` names what all strings of a full group have in common and ``token_b``
+    all of their bytes. Single strings are named by their halves.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            given = [batch.column(k).to_pylist() for k in (3, 4, 5)]
+            for row, texts in blocks(batch.column(2)):
+                found = [_ranges(*(g[k] for g in given), size) for k in range(row, row + len(texts.bounds) - 1)]
+                owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
+                low, high, first = np.concatenate(found).T
+                at, data = texts.bounds[owner], texts.values
+                if size == 1:
+                    tokens = span_hashes(data, at + low, at + low + _HALF), span_hashes(data, at + low + _HALF, at + low + LENGTH)
+                else:
+                    around = span_hashes(data, at + low, at + high + LENGTH) + (low - first).astype(np.uint64)
+                    tokens = span_hashes(data, at + first + size - 1, at + first + LENGTH), mix(around)
+                ids = (batch.column(k).take(pa.array(owner + row)) for k in (0, 1))
+                columns = dict(zip(("id", "text_hash", "token_a", "token_b"), (*ids, *tokens)))
+                yield _batch(columns | {"low": low.copy(), "high": high.copy(), "align": first % _GROUP})
+
+    return split
+
+
+_ROWS = "id long, text_hash long, token_a long, token_b long, low long, high long, align long"
 
 
-_ROWS = "id long, text_hash long, token_a long, token_b long, low long, high long"
+def with_texts(texts: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """Join texts with rows for some of them; few rows go to the texts instead of all being shuffled."""
+    few = rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return texts.join(F.broadcast(rows) if few else rows, ["id", "text_hash"], how)
 
 
 def _neighbours(tokens: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -159,16 +189,21 @@ def _compared(rows: DataFrame, tokens: list[str], keep: str) -> DataFrame:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``(id, text_hash, spans)`` of all texts ``(id, text_hash, text)`` with repeated strings; spans are (start, end)."""
     key = ["id", "text_hash"]
-    shared = _compared(texts.mapInArrow(_anchor_rows, _ROWS), ["token_a"], "repeated").select(*(c.split()[0] for c in _ROWS.split(", ")))
-    shared = _compared(shared, ["token_a", "token_b"], "true")
-    whole = shared.filter("repeated").select(*key, "low", "high")
-    open_anchors = shared.filter("NOT repeated").select("token_a").distinct()
-    open_ones = shared.filter("first").join(open_anchors, "token_a", "left_semi")
-    lists = open_ones.groupBy(*key).agg(F.collect_list(F.struct("low", "high")).alias("x"))
-    strings = texts.join(lists, key).select(*key, "text", "x.low", "x.high").mapInArrow(_string_rows, _ROWS)
-    strings = _compared(strings, ["token_a", "token_b"], "repeated").select(*key, "low", "high")
+    rows, found = texts.mapInArrow(_anchor_rows, _ROWS), []
+    for size in (_GROUP, 1):
+        shared = _compared(rows, ["token_a"], "repeated").drop("repeated", "first", "border")
+        shared = _compared(shared, ["token_a", "token_b"], "true")
+        found.append(shared.filter("repeated").select(*key, "low", "high"))
+        # What isn't repeated as a whole is split, with one copy of all that it may be equal to in part.
+        parts = shared.filter("NOT repeated").select("token_a").distinct()
+        parts = shared.filter("first").join(parts, "token_a", "left_semi")
+        lists = parts.groupBy(*key).agg(*(F.collect_list(c).alias(c) for c in ("low", "high", "align")))
+        lists = stage(lists, run_path(texts.sparkSession, "parts"))
+        rows = with_texts(texts, lists, "inner").mapInArrow(_string_rows(size), _ROWS)
+    found.append(_compared(rows, ["token_a", "token_b"], "repeated").select(*key, "low", "high"))
     span = F.struct(F.col("low").alias("start"), (F.col("high") + LENGTH).alias("end"))
-    return whole.unionByName(strings).groupBy(*key).agg(F.collect_set(span).alias("spans"))
+    spans = reduce(DataFrame.unionByName, found).groupBy(*key).agg(F.collect_set(span).alias("spans"))
+    return stage(spans, run_path(texts.sparkSession, "spans"))
 
 
 def _united(spans: list[dict] | None) -> list[tuple[int, int]]:
@@ -212,7 +247,7 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("id"), F.xxhash64(text).alias("text_hash")
     given = docs.select(F.col(id_col).alias("own"), *key, text.alias("text"))
     texts = given.select("id", "text_hash", "text")
-    both = given.join(repeated_spans(texts), ["id", "text_hash"], "left")
+    both = with_texts(given, repeated_spans(texts), "left")
     rows = both.select("own", F.octet_length("text").cast("long").alias("n_bytes"), _kept(F.col("text"), F.col("spans")).alias("x"))
     return rows.select(F.col("own").alias(id_col), "n_bytes", "x.*")
 
