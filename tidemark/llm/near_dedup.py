@@ -32,7 +32,7 @@ TREES = 10
 #: Minwise hash functions: the source of the trees' branches and of the sketches.
 MINWISE = 64
 #: Documents of a node that are compared exhaustively; a larger node branches again.
-LEAF_DOCUMENTS = 24
+LEAF_DOCUMENTS = 256
 #: Two similar sets differ in at most so many of their 128 sketch bits (over six
 #: standard deviations from the mean for similarity 0.75).
 SKETCH_BITS = 44

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 #: Texts are taken in blocks of about this many bytes, which bounds a task's memory.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
