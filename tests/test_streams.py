@@ -26,6 +26,17 @@ def _stream(spark, schema, folder):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(folder, "*"))
 
 
+def _lose_parts(root, of=""):
+    """Move result partitions away."""
+    for name in os.listdir(os.path.join(root, "result")):
+        if "=" in name and of in name:
+            os.rename(os.path.join(root, "result", name), os.path.join(root, f"lost-{name}"))
+
+
+def _bucket_of(spark, security, buckets):
+    return spark.sql(f"SELECT pmod(xxhash64('{security}'), {buckets})").first()[0]
+
+
 def test_late_rate_updates_written_match(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     ticks_in, spots_in = os.path.join(run, "ticks"), os.path.join(run, "spots")
@@ -50,6 +61,8 @@ def test_late_rate_updates_written_match(spark):
     first = {r.tick_id: r.spot_mid_rate for r in conversion_stream.read_result(spark, root).collect()}
     assert first == {1: 110.0, 2: None, 3: None}
 
+    # As a batch would leave it that failed after deleting partitions and before replacing them.
+    _lose_parts(root)
     _write(spark, late_spots, SPOT_RATES, spots_in, "b")
     start().awaitTermination()
     final = conversion_stream.read_result(spark, root)
@@ -81,6 +94,7 @@ def test_late_snap_retracts_gap_alert(spark):
     start().awaitTermination()
     assert {r.security_id for r in snap_streams.read_result(spark, root, cols).collect()} == {"A", "B"}
 
+    _lose_parts(root, of=f"bucket={_bucket_of(spark, 'A', 4)}")
     _write(spark, late, SECURITY_SNAPS, snaps_in, "b")
     start().awaitTermination()
     final = snap_streams.read_result(spark, root, cols).collect()

@@ -202,7 +202,7 @@ def asof_join(
         *[F.col(f"match.{f}").alias(prefix + f) for f in fields],
     )
     # The match table grows with the left side, so it is never broadcast: a
-    # shuffled hash join builds it per partition, and adaptive execution splits a
-    # partition that a hot group of repeated left rows makes too large.
+    # merge join can spill, and adaptive execution splits a partition that a hot
+    # group of repeated left rows makes too large.
     cond: Column = (left[by] == flat["__by"]) & (left[on] == flat["__on"])
-    return left.join(flat.hint("shuffle_hash"), cond, "left").drop("__by", "__on")
+    return left.join(flat.hint("merge"), cond, "left").drop("__by", "__on")

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import MICROS_PER_HOUR, trim_space
+from tidemark.functions import MICROS_PER_HOUR, micros_between, trim_space
 from tidemark.operators.asof import DEFAULT_BUCKET_US, asof_join
 from tidemark.operators.lookup import MAX_BROADCAST_ROWS, bounded_broadcast, lookup_left_join
 from tidemark.sources.schemas import CONVERTED_PRICES, PRICE_TICKS
@@ -146,7 +146,7 @@ def spot_age(ticks: DataFrame, spots: DataFrame, *, bucket_us: int = DEFAULT_BUC
         "timestamp",
         "ccy_pair",
         "spot_time",
-        F.timestamp_diff("MICROSECOND", F.col("spot_time"), F.col("timestamp")).alias("age_us"),
+        micros_between("spot_time", "timestamp").alias("age_us"),
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import interval, ntz
 from tidemark.operators import checks
 from tidemark.plans import conversion, spot_reports
-from tidemark.session import run_path
+from tidemark.session import job_path
 from tidemark.sources import csv
 from tidemark.sources.schemas import CONVERTED_PRICES
 from tidemark.sources.tables import load
@@ -73,7 +73,7 @@ def run_conversion(
 
 def convert_fx_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Convert every tick (see :mod:`tidemark.plans.conversion`) and store the result."""
-    out = run_path(spark, "convert_fx_prices")
+    out = job_path(spark, folder, "convert_fx_prices")
     ticks, pair_ref, spots = _inputs(spark, folder)
     return run_conversion(
         spark, ticks, pair_ref, spots, os.path.join(out, "converted"), os.path.join(out, "findings")
@@ -110,7 +110,7 @@ def convert_one_day(
 def convert_fx_prices_one_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily run for one day: that day's ticks, matched against all earlier spot rates."""
     ticks, pair_ref, spots = _inputs(spark, folder)
-    return convert_one_day(spark, ticks, pair_ref, spots, CONVERSION_DAY, run_path(spark, "daily"))
+    return convert_one_day(spark, ticks, pair_ref, spots, CONVERSION_DAY, job_path(spark, folder, "daily"))
 
 
 def _converted(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,5 +220,5 @@ def export_converted(spark: SparkSession, converted: DataFrame, path: str) -> Da
 def export_converted_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The conversion as a CSV deliverable, ordered by tick time, read back with its schema."""
     stored = convert_fx_prices(spark, folder)
-    return export_converted(spark, stored, run_path(spark, "export_converted_csv"))
+    return export_converted(spark, stored, job_path(spark, folder, "export_converted_csv"))
 

@@ -44,7 +44,8 @@ BUCKET = "bucket"
 
 def _fingerprint(df: DataFrame, part: str, columns: Sequence[str]) -> DataFrame:
     """Per partition: row count and the sum of row hashes (independent of row order)."""
-    h = F.xxhash64(*columns).cast("decimal(38,0)")
+    # The hash skips nulls, so it also gets where they are.
+    h = F.xxhash64(*columns, *(F.isnull(c) for c in columns)).cast("decimal(38,0)")
     return df.groupBy(part).agg(F.count(F.lit(1)).alias("__n"), F.sum(h).alias("__h"))
 
 

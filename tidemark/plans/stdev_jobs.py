@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import MICROS_PER_HOUR, as_datetime, hour_grid, is_non_finite, micros, ntz, on_step
 from tidemark.operators import checks, series
-from tidemark.session import run_path
+from tidemark.session import job_path
 from tidemark.sources import csv
 from tidemark.sources.schemas import STDEV_REPORT
 from tidemark.sources.tables import load
@@ -65,7 +65,7 @@ def run_stdev_report(
 
 def rolling_stdev_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the report job over the reporting range and return the stored report."""
-    out = run_path(spark, "rolling_stdev_report")
+    out = job_path(spark, folder, "rolling_stdev_report")
     return run_stdev_report(
         spark, _snaps(spark, folder), os.path.join(out, "report"), os.path.join(out, "findings")
     )
@@ -73,7 +73,7 @@ def rolling_stdev_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_stdev_report_all_hours(spark: SparkSession, folder: str) -> DataFrame:
     """The report over the whole snap history, written partitioned by day."""
-    out = run_path(spark, "rolling_stdev_report_all_hours")
+    out = job_path(spark, folder, "rolling_stdev_report_all_hours")
     report = rolling_stdev_report_of(_snaps(spark, folder), HISTORY_START, HISTORY_END)
     report.withColumn("day", F.to_date("snap_time")).write.mode("overwrite").partitionBy("day").parquet(out)
     return spark.read.parquet(out).select(*REPORT_COLUMNS)
@@ -132,7 +132,7 @@ def export_report(spark: SparkSession, report: DataFrame, path: str) -> DataFram
 
 def export_stdev_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The report as a CSV deliverable, read back with its declared schema."""
-    return export_report(spark, _report(spark, folder), run_path(spark, "export_stdev_csv"))
+    return export_report(spark, _report(spark, folder), job_path(spark, folder, "export_stdev_csv"))
 
 
 def snap_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ callers that run without that setting (tests, a laptop) set it themselves.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -33,6 +34,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "tidemark", *parts)
 
 
+def job_path(spark: SparkSession, folder: str, *parts: str) -> str:
+    """Where a job keeps its output for an input folder: each run replaces the one before."""
+    return work_path(spark, "tables", hashlib.sha256(folder.encode()).hexdigest()[:16], *parts)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, never-used path under the shared folder for one run of a job."""
     return work_path(spark, "runs", uuid.uuid4().hex, *parts)

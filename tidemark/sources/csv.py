@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from tidemark.sources.schemas import PAIR_REF
 
 NULL_MARK = "\\N"
+#: Rows of one part file at most: fields may hold line breaks, so one task reads a whole file.
+FILE_ROWS = 1_000_000
 
 _COMMON = {
     "header": "true",
@@ -39,7 +41,7 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     files, read in name order, hold the rows in that order.
     """
     out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").options(**_COMMON).csv(path)
+    out.write.mode("overwrite").options(**_COMMON, maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -56,6 +58,7 @@ def read_pair_ref_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(PAIR_REF)
         .options(
             header="true",
+            escape='"',
             ignoreLeadingWhiteSpace="false",
             ignoreTrailingWhiteSpace="false",
             mode="FAILFAST",

@@ -1,9 +1,9 @@
 """Continuous FX price conversion over streams of ticks and spot rates.
 
 Ticks and spot rates arrive as two streams, in any order and late. Each
-micro-batch is stored (ticks and rates, by hour and batch), then only the
-(pair, hour) cells that the batch can affect are converted again against all
-rates received so far, and the result partitions of those hours are replaced.
+micro-batch is stored (ticks and rates, by hour and batch), then only the hours
+that the batch can affect are converted again, from the stored ticks and all rates
+received so far, and the result partitions of those hours are replaced.
 A rate at time ``t`` affects ticks of its pair in ``[t, t + tolerance]``, so a
 late rate updates exactly the rows whose match it changes. After all input has
 been processed the result equals the batch conversion of the whole tables.
@@ -48,39 +48,26 @@ def process_batch(
     append_batch(_hour(new_spots), os.path.join(root, "spots"), HOUR, batch_id)
 
     reach = -(-tolerance_us // MICROS_PER_HOUR)
-    spot_cells = new_spots.select(
-        "ccy_pair",
+    spot_hours = new_spots.select(
         F.explode(
             F.sequence(
                 bucket_of("timestamp", MICROS_PER_HOUR),
                 bucket_of(F.col("timestamp") + interval(tolerance_us), MICROS_PER_HOUR),
             )
-        ).alias(HOUR),
+        ).alias(HOUR)
     )
-    # At most one row per pair and hour of the time span.
-    cells, _ = bounded_broadcast(_hour(new_ticks).select("ccy_pair", HOUR).unionByName(spot_cells).distinct())
-    batch.unpersist()
-
+    # At most one row per hour of the time span.
+    hours, _ = bounded_broadcast(_hour(new_ticks).select(HOUR).unionByName(spot_hours).distinct())
     ticks = read_store(spark, os.path.join(root, "ticks")) or _hour(new_ticks).where(F.lit(False))
-    ticks = ticks.join(cells, ["ccy_pair", HOUR], "left_semi")
-    rate_cells = cells.select(
-        "ccy_pair", F.explode(F.sequence(F.col(HOUR) - reach, F.col(HOUR))).alias(HOUR)
-    ).distinct()
+    ticks = ticks.join(hours, HOUR, "left_semi")
+    rate_hours = hours.select(F.explode(F.sequence(F.col(HOUR) - reach, F.col(HOUR))).alias(HOUR)).distinct()
     spots = read_store(spark, os.path.join(root, "spots")) or _hour(new_spots).where(F.lit(False))
-    spots = spots.join(rate_cells, ["ccy_pair", HOUR], "left_semi")
-    fresh = _hour(
-        conversion.convert_prices(
-            ticks.select(*conversion.TICK_COLUMNS), pair_ref, spots.select(*SPOT_COLUMNS), tolerance_us=tolerance_us
-        )
+    spots = spots.join(rate_hours, HOUR, "left_semi")
+    converted = conversion.convert_prices(
+        ticks.select(*conversion.TICK_COLUMNS), pair_ref, spots.select(*SPOT_COLUMNS), tolerance_us=tolerance_us
     )
-    result_path = os.path.join(root, "result")
-    existing = read_store(spark, result_path)
-    content = fresh
-    if existing is not None:
-        hours = cells.select(HOUR).distinct()
-        kept = existing.join(hours, HOUR, "left_semi").join(cells, ["ccy_pair", HOUR], "left_anti")
-        content = fresh.unionByName(kept.select(*fresh.columns))
-    replace_parts(content, result_path, HOUR)
+    replace_parts(_hour(converted), os.path.join(root, "result"), HOUR)
+    batch.unpersist()
 
 
 def convert_prices_stream(

@@ -1,9 +1,8 @@
 """Streaming jobs over hourly snaps: the rolling stdev report and contiguity alerts.
 
 Snaps arrive as a stream, late ones included. Each micro-batch is stored by
-security bucket and batch id; the securities it touches are then recomputed
-from all of their stored snaps (their state), and the result partitions of
-their buckets are replaced. A late snap therefore rewrites every hour or alert
+security bucket and batch id; the buckets it touches are then recomputed from
+all of their stored snaps (their state), and their result partitions are replaced. A late snap therefore rewrites every hour or alert
 that depends on it, as if it had arrived on time, and obsolete alerts vanish.
 
 Progress lives in the stream checkpoint and stored batches are keyed by batch
@@ -39,7 +38,7 @@ def process_batch(
     compute: Callable[[DataFrame], DataFrame],
     buckets: int,
 ) -> None:
-    """Store one micro-batch of snaps and recompute the securities it touches."""
+    """Store one micro-batch of snaps and recompute the buckets it touches."""
     spark = batch.sparkSession
     batch = _bucket(batch.select(*SECURITY_SNAPS.fieldNames()), buckets).persist()
     append_batch(batch, os.path.join(root, "snaps"), BUCKET, batch_id)
@@ -48,21 +47,14 @@ def process_batch(
     touched.count()
 
     snaps = read_store(spark, os.path.join(root, "snaps")) or batch.where(F.lit(False))
-    snaps = snaps.join(touched, ["security_id", BUCKET], "left_semi")
+    snaps = snaps.join(touched.select(BUCKET).distinct(), BUCKET, "left_semi")
     fresh = _bucket(compute(snaps.select(*SECURITY_SNAPS.fieldNames())), buckets)
     # One placeholder per touched security makes its bucket part of the rewrite
     # even when none of its rows remain (for example, alerts a late snap retracted).
     fresh = fresh.withColumn(PLACEHOLDER, F.lit(False)).unionByName(
         touched.withColumn(PLACEHOLDER, F.lit(True)), allowMissingColumns=True
     )
-    result_path = os.path.join(root, "result")
-    existing = read_store(spark, result_path)
-    content = fresh
-    if existing is not None:
-        parts = touched.select(BUCKET).distinct()
-        kept = existing.join(parts, BUCKET, "left_semi").join(touched, ["security_id", BUCKET], "left_anti")
-        content = fresh.unionByName(kept.select(*fresh.columns))
-    replace_parts(content, result_path, BUCKET)
+    replace_parts(fresh, os.path.join(root, "result"), BUCKET)
     touched.unpersist()
     batch.unpersist()
 

@@ -4,16 +4,16 @@ Streaming jobs here keep their inputs and results as Parquet tables in the
 shared folder. Every micro-batch is written under its own ``batch_id``
 partition with dynamic overwrite, so a batch replayed after a failure replaces
 its own files instead of adding rows twice. Results are updated by replacing
-whole partitions, staged first so the overwrite never reads what it replaces.
+whole partitions, each rebuilt from the stored inputs alone: a partition that a
+failed batch left deleted comes back when the batch is replayed.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import run_path, stage
+from tidemark.session import path_exists, run_path, stage
 
 
 def append_batch(df: DataFrame, path: str, part: str, batch_id: int) -> None:
@@ -29,10 +29,9 @@ def append_batch(df: DataFrame, path: str, part: str, batch_id: int) -> None:
 
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
     """All stored rows, or ``None`` before the first write."""
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
+    return spark.read.parquet(path).drop("batch_id")
 
 
 def replace_parts(content: DataFrame, path: str, part: str) -> None:
