@@ -35,8 +35,9 @@ _CHOICE = LENGTH - _ANCHOR + 1
 _HALF = LENGTH // 2
 #: Strings with neighbouring starts that are compared together.
 _GROUP = 16
-#: Up to this many rows are broadcast to find their texts; more are joined by a shuffle.
-BROADCAST_ROWS = 500_000
+#: Lists with up to this many entries in all are broadcast to find their texts (some 100 MB at
+#: most); longer ones are joined by a shuffle.
+BROADCAST_ENTRIES = 1_000_000
 
 
 def _sliding(values: np.ndarray, best: np.ufunc, size: int) -> np.ndarray:
@@ -124,10 +125,11 @@ def _string_rows(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 _ROWS = "id long, text_hash long, token_a long, token_b long, low long, high long, align long"
 
 
-def with_texts(texts: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """Join texts with rows for some of them; few rows go to the texts instead of all being shuffled."""
-    few = rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return texts.join(F.broadcast(rows) if few else rows, ["id", "text_hash"], how)
+def with_texts(texts: DataFrame, lists: DataFrame, entries: str, how: str) -> DataFrame:
+    """Join texts with lists for some of them; short lists go to the texts instead of all being shuffled."""
+    total = lists.agg(F.sum(F.size(entries) + 1)).first()[0] or 0
+    side = F.broadcast(lists) if total <= BROADCAST_ENTRIES else lists.hint("merge")
+    return texts.join(side, ["id", "text_hash"], how)
 
 
 def _neighbours(tokens: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -199,7 +201,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         parts = shared.filter("first").join(parts, "token_a", "left_semi")
         lists = parts.groupBy(*key).agg(*(F.collect_list(c).alias(c) for c in ("low", "high", "align")))
         lists = stage(lists, run_path(texts.sparkSession, "parts"))
-        rows = with_texts(texts, lists, "inner").mapInArrow(_string_rows(size), _ROWS)
+        rows = with_texts(texts, lists, "low", "inner").mapInArrow(_string_rows(size), _ROWS)
     found.append(_compared(rows, ["token_a", "token_b"], "repeated").select(*key, "low", "high"))
     span = F.struct(F.col("low").alias("start"), (F.col("high") + LENGTH).alias("end"))
     spans = reduce(DataFrame.unionByName, found).groupBy(*key).agg(F.collect_set(span).alias("spans"))
@@ -247,7 +249,7 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("id"), F.xxhash64(text).alias("text_hash")
     given = docs.select(F.col(id_col).alias("own"), *key, text.alias("text"))
     texts = given.select("id", "text_hash", "text")
-    both = with_texts(given, repeated_spans(texts), "left")
+    both = with_texts(given, repeated_spans(texts), "spans", "left")
     rows = both.select("own", F.octet_length("text").cast("long").alias("n_bytes"), _kept(F.col("text"), F.col("spans")).alias("x"))
     return rows.select(F.col("own").alias(id_col), "n_bytes", "x.*")
 
