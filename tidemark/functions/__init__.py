@@ -5,7 +5,6 @@ from tidemark.functions.columns import (
     MICROS_PER_SECOND,
     as_datetime,
     bucket_of,
-    bucket_start,
     epoch_micros,
     finite_or_null,
     hour_grid,
@@ -24,7 +23,6 @@ __all__ = [
     "MICROS_PER_SECOND",
     "as_datetime",
     "bucket_of",
-    "bucket_start",
     "epoch_micros",
     "finite_or_null",
     "hour_grid",

@@ -75,16 +75,6 @@ def bucket_of(ts: str | Column, width_us: int) -> Column:
     return ((us - F.pmod(us, F.lit(width_us))) / F.lit(width_us)).cast("long")
 
 
-def bucket_start(bucket: str | Column, width_us: int) -> Column:
-    """First instant of a bucket produced by :func:`bucket_of`."""
-    us = col(bucket) * F.lit(width_us)
-    days = F.floor(us / F.lit(86_400 * MICROS_PER_SECOND)).cast("int")
-    rest = us - days.cast("long") * F.lit(86_400 * MICROS_PER_SECOND)
-    seconds = (rest / F.lit(MICROS_PER_SECOND)).cast("decimal(18,6)")
-    day_start = F.to_timestamp_ntz(F.date_from_unix_date(days))
-    return day_start + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
-
-
 def on_step(ts: str | Column, origin: str | dt.datetime, step_us: int) -> Column:
     """True when ``ts`` lies a whole number of steps from ``origin``."""
     return F.pmod(micros_between(ntz(origin), ts), F.lit(step_us)) == 0

@@ -9,10 +9,12 @@ window, arranged so that no single task ever holds a whole key:
 2. Both sides get a time *bucket* (``bucket_us`` wide). The running window is
    partitioned by (key, bucket), so a key that holds a large share of the rows
    is split across many tasks instead of landing in one.
-3. A row whose match lies in an earlier bucket gets it from a *seed*: the latest
-   right row before each bucket that the left side touches. Seeds come from a
-   bucket-level table (one row per key and bucket, bounded by the time span, not
-   by the data volume) and a running window over it.
+3. A row whose match lies in an earlier bucket gets it from a *seed*. With a
+   tolerance, each bucket's latest right row is offered to the few buckets after
+   it that the tolerance reaches, so seeds come from the right side alone.
+   Without one, they are the latest right row before each bucket that the left
+   side touches. Either way they come from a bucket-level table (one row per key
+   and bucket, bounded by the time span, not by the data volume).
 4. Seeds, right rows and left rows are unioned and one ``last(..., ignorenulls)``
    running window per (key, bucket) picks the match. At equal times right rows
    sort before left rows, so an equal timestamp matches.
@@ -29,7 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import bucket_of, bucket_start, interval, micros
+from tidemark.functions import bucket_of, interval, micros
 
 DEFAULT_BUCKET_US = 15 * 60 * 1_000_000
 
@@ -104,12 +106,10 @@ def asof_match(
     match_type = rights.schema[_M].dataType
     lefts = keys.select(by, F.col(on).alias(_T), bucket_of(on, bucket_us).alias(_B))
 
-    seeds = _bucket_seeds(lefts, rights, by, match_type)
-    if tol is not None:
-        # A seed older than the tolerance at its bucket's start can match nothing.
-        seeds = seeds.where(
-            F.col(f"{_M}.{match_time}") >= bucket_start(_B, bucket_us) - interval(tol)
-        )
+    if tol is None:
+        seeds = _bucket_seeds(lefts, rights, by, match_type)
+    else:
+        seeds = _offered_seeds(rights, by, match_type, -(-tol // bucket_us))
 
     unioned = (
         rights.select(by, _B, _T, F.lit(0).alias(_S), _M)
@@ -130,25 +130,34 @@ def asof_match(
     return matched.select(by, F.col(_T).alias(on), m.alias("match"))
 
 
+def _last_per_bucket(rights: DataFrame, by: str, match_type) -> DataFrame:
+    """The latest right row of each (key, bucket)."""
+    # Right times are unique per key here, so the latest time identifies the row.
+    time_field, *rest = match_type.fieldNames()
+    return (
+        rights.select(by, _B, f"{_M}.*")
+        .groupBy(by, _B)
+        .agg(F.max(time_field).alias(time_field), *(F.max_by(c, time_field).alias(c) for c in rest))
+        .select(by, _B, F.struct(time_field, *rest).alias(_M))
+    )
+
+
+def _offered_seeds(rights: DataFrame, by: str, match_type, reach: int) -> DataFrame:
+    """Each bucket's latest right row, once for each of the next ``reach`` buckets."""
+    steps = F.explode(F.sequence(F.lit(1), F.lit(reach))) if reach else F.explode(F.array().cast("array<int>"))
+    return (
+        _last_per_bucket(rights, by, match_type)
+        .select(by, _B, _M, steps.alias("__step"))
+        .select(by, (F.col(_B) + F.col("__step")).alias(_B), _M)
+    )
+
+
 def _bucket_seeds(lefts: DataFrame, rights: DataFrame, by: str, match_type) -> DataFrame:
     """For each (key, bucket) that the left side touches, the latest right row in an earlier bucket."""
     left_buckets = lefts.select(by, _B).distinct().select(
         by, _B, F.lit(0).alias(_S), F.lit(None).cast(match_type).alias(_M)
     )
-    # Right times are unique per key here, so the latest time identifies the row.
-    names = match_type.fieldNames()
-    time_field = names[0]
-    if len(names) == 1:
-        right_buckets = rights.groupBy(by, _B).agg(F.max(f"{_M}.{time_field}").alias(time_field)).select(
-            by, _B, F.lit(1).alias(_S), F.struct(time_field).alias(_M)
-        )
-    else:
-        right_buckets = (
-            rights.select(by, _B, f"{_M}.*")
-            .groupBy(by, _B)
-            .agg(*_greatest_by([time_field], names[1:]))
-            .select(by, _B, F.lit(1).alias(_S), F.struct(*names).alias(_M))
-        )
+    right_buckets = _last_per_bucket(rights, by, match_type).select(by, _B, F.lit(1).alias(_S), _M)
     # Per key this window sees at most two rows per bucket of the time span.
     running = (
         Window.partitionBy(by)
