@@ -14,6 +14,8 @@ QUERIES = {
     "asof_latest_spot": fx_jobs.asof_latest_spot,
     "enrich_ticks_with_pair_ref": fx_jobs.enrich_ticks_with_pair_ref,
     "spot_age_per_tick": fx_jobs.spot_age_per_tick,
+    "spot_staleness_by_pair_hour": fx_jobs.spot_staleness_by_pair_hour,
+    "recover_misspelt_pair_ticks": fx_jobs.recover_misspelt_pair_ticks,
     "end_of_day_converted_price": fx_jobs.end_of_day_converted_price,
     "conversion_outcomes_by_pair_day": fx_jobs.conversion_outcomes_by_pair_day,
     "unsupported_pair_codes": fx_jobs.unsupported_pair_codes,

@@ -23,7 +23,9 @@ columns are not carried through the shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import MICROS_PER_HOUR, micros_between, trim_space
@@ -92,8 +94,12 @@ def convert_prices(
     tolerance_us: int | None = DEFAULT_TOLERANCE_US,
     bucket_us: int = DEFAULT_BUCKET_US,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per tick, repeats kept, with the pair flags, spot rate, new price and comment."""
+    """One row per tick, repeats kept, with the pair flags, spot rate, new price and comment.
+
+    ``keep`` names further columns of ``ticks`` to pass through.
+    """
     matched = match_spot_rates(ticks, spots, tolerance_us=tolerance_us, bucket_us=bucket_us)
     enriched = lookup_left_join(
         matched, pair_ref.select("ccy_pair", "convert_price", "conversion_factor"), "ccy_pair",
@@ -102,6 +108,7 @@ def convert_prices(
     convert, spot = F.col("convert_price"), F.col("spot_mid_rate")
     return enriched.select(
         *TICK_COLUMNS,
+        *keep,
         "convert_price",
         "conversion_factor",
         "spot_mid_rate",
@@ -150,6 +157,51 @@ def spot_age(ticks: DataFrame, spots: DataFrame, *, bucket_us: int = DEFAULT_BUC
     )
 
 
+def spot_staleness_by_pair_hour(
+    ticks: DataFrame, pair_ref: DataFrame, spots: DataFrame, tolerance_us: int = DEFAULT_TOLERANCE_US
+) -> DataFrame:
+    """Share of each pair's ticks per hour whose last usable rate is older than the tolerance.
+
+    A tick without any earlier rate is stale too. Within an hour, ``risk_rank`` ranks
+    the pairs that need conversion, the stalest first; ties share a rank, and other
+    pairs have none.
+    """
+    stale = F.coalesce(F.col("age_us") > tolerance_us, F.lit(True))
+    second = F.date_part(F.lit("SECOND"), F.col("timestamp"))
+    past_hour = F.make_dt_interval(F.lit(0), F.lit(0), F.minute("timestamp"), second)
+    hours = (
+        spot_age(ticks, spots)
+        .groupBy("ccy_pair", (F.col("timestamp") - past_hour).alias("hour"))
+        .agg(F.count(F.lit(1)).alias("ticks"), F.count_if(stale).alias("stale_ticks"))
+        .withColumn("stale_share", F.col("stale_ticks") / F.col("ticks"))
+    )
+    convertible = pair_ref.where("convert_price").select("ccy_pair", F.lit(True).alias("needs")).distinct()
+    needs = F.coalesce("needs", F.lit(False))
+    rows = lookup_left_join(hours, convertible, "ccy_pair").withColumn("needs_conversion", needs)
+    # One row per pair: an hour's window is as small as the list of pairs.
+    by_risk = Window.partitionBy("hour", "needs_conversion").orderBy(F.desc("stale_share"))
+    rank = F.when(F.col("needs_conversion"), F.rank().over(by_risk).cast("long"))
+    return rows.withColumn("risk_rank", rank).drop("needs")
+
+
+def recover_misspelt_pairs(ticks: DataFrame, pair_ref: DataFrame, spots: DataFrame) -> DataFrame:
+    """Convert the ticks whose pair is listed only after trimming and upper-casing its code.
+
+    ``ccy_pair`` stays as sent; ``clean_pair`` is the code that the conversion used.
+    """
+    codes, _ = bounded_broadcast(pair_ref.select("ccy_pair").distinct())
+    misspelt = (
+        ticks.join(codes, "ccy_pair", "left_anti")
+        .withColumn("sent_pair", F.col("ccy_pair"))
+        .withColumn("ccy_pair", F.upper(trim_space("ccy_pair")))
+        .join(codes, "ccy_pair", "left_semi")
+    )
+    converted = convert_prices(misspelt, pair_ref, spots, keep=["sent_pair"])
+    names = {"ccy_pair": "clean_pair", "sent_pair": "ccy_pair"}
+    ordered = ["tick_id", "timestamp", "sent_pair", "ccy_pair", *CONVERTED_COLUMNS[3:]]
+    return converted.select(*(F.col(c).alias(names.get(c, c)) for c in ordered))
+
+
 def outcome(convert: Column, spot: Column) -> Column:
     """Conversion outcome label: unsupported, passed, no_spot or converted."""
     return (

@@ -134,6 +134,18 @@ def spot_age_per_tick(spark: SparkSession, folder: str) -> DataFrame:
     return conversion.spot_age(load(spark, folder, "price_ticks"), load(spark, folder, "spot_rates"))
 
 
+def spot_staleness_by_pair_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs ranked by conversion risk in each hour."""
+    return conversion.spot_staleness_by_pair_hour(*_inputs(spark, folder))
+
+
+def recover_misspelt_pair_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticks refused only for the spelling of their pair code, converted after all."""
+    ticks, pair_ref, spots = _inputs(spark, folder)
+    checks.require_empty(checks.check_unique_pair(pair_ref), "check_unique_pair")
+    return conversion.recover_misspelt_pairs(ticks, pair_ref, spots)
+
+
 def end_of_day_converted_price(spark: SparkSession, folder: str) -> DataFrame:
     """Last available new price of each pair on each day."""
     return conversion.end_of_day_converted_price(_converted(spark, folder))

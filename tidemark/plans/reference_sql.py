@@ -28,6 +28,8 @@ QUERY_STATEMENTS = {
     "asof_latest_spot": "asof_spot_per_tick",
     "enrich_ticks_with_pair_ref": "ticks_with_pair_ref",
     "spot_age_per_tick": "spot_age_per_tick",
+    "spot_staleness_by_pair_hour": "spot_staleness",
+    "recover_misspelt_pair_ticks": "misspelt_pair_prices",
     "end_of_day_converted_price": "end_of_day_prices",
     "conversion_outcomes_by_pair_day": "conversion_outcomes",
     "unsupported_pair_codes": "unsupported_pair_codes",
