@@ -97,6 +97,29 @@ def test_repeated_passages(docs):
     assert first == 4 and TEXTS[5].encode()[start:end].decode(errors="ignore").strip() in PASSAGE + " \n"
 
 
+def test_repeated_passages_are_whole(spark):
+    shared = [prose(400)[:n] for n in (119, 120, 121, 150, 200, 250, 300, 330)]
+    texts = [prose(9) + s + prose(9) for s in shared + shared] + [shared[5][60:200] + prose(5), shared[5][:90] + prose(30)]
+    texts += [prose(3) + shared[5][20:170] + prose(3), "x" * 700, prose(4) + shared[7] + prose(20) + shared[7] + "é"] + TEXTS
+    # The first copy of some anchors has only a part of what two later texts share.
+    for whole in (prose(60) for _ in range(6)):
+        texts += [prose(9) + whole[90:200] + prose(9), prose(9) + whole + prose(9), prose(5) + whole[30:] + prose(9)]
+    data = [(t or "").encode() for t in texts]
+    size, first, expected = passages.MIN_PASSAGE, {}, {}
+    for i, text in enumerate(data):
+        gone = set()
+        for k in range(len(text) - size + 1):
+            doc, place = first.setdefault(text[k : k + size], (i, k))
+            if doc < i or k - place >= size:
+                gone.update(range(k, k + size))
+        if gone:
+            expected[i] = gone
+    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA).repartition(3)
+    found = by_id(passages.repeated_passages(rows))
+    assert {i: {k for p in r.passages for k in range(p.start, p.end)} for i, r in found.items()} == expected
+    assert all(r.n_repeated == len(expected[i]) for i, r in found.items())
+
+
 def test_shards_are_even_and_whole(docs):
     rows = shards.balanced_shards(docs, 3).collect()
     assert len(rows) == len(TEXTS) + 2
