@@ -33,9 +33,10 @@ TREES = 10
 MINWISE = 64
 #: Documents of a node that are compared exhaustively; a larger node branches again.
 LEAF_DOCUMENTS = 256
-#: Two similar sets differ in at most so many of their 128 sketch bits (3.6
-#: standard deviations from the mean for similarity 0.75).
-SKETCH_BITS = 32
+#: Two similar sets differ in at most so many of their 128 sketch bits (6.3
+#: standard deviations from the mean for similarity 0.75). All trees share the sketches,
+#: so no other tree finds a link that they drop.
+SKETCH_BITS = 44
 #: Up to this many ids are broadcast to find their texts; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
