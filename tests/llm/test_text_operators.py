@@ -90,6 +90,15 @@ def test_benchmark_passages(spark, docs):
     assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(4, 7, 1.0), (5, 7, 1.0)]
 
 
+def test_documents_shorter_than_the_benchmark_item(spark):
+    words = PASSAGE.split()
+    texts = [" ".join(words[:n]) for n in (45, 46, 47, 56, 59)] + [" ".join(words[4:]), prose(50)]
+    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    items = spark.createDataFrame([(7, PASSAGE), (8, prose(70))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.n_words): r.similarity for r in decontaminate.benchmark_passages(rows, items).collect()}
+    assert found == {(i, 7, n): (n - 4) / 56 for i, n in ((1, 46), (2, 47), (3, 56), (4, 59), (5, 56))}
+
+
 def test_repeated_passages(docs):
     found = by_id(passages.repeated_passages(docs))
     assert {1, 2, 5} <= set(found) and not {0, 4, 6, 13, 15} & set(found)

@@ -11,6 +11,9 @@ A window that is similar enough must hold most of an item's shingles. Windows
 that don't hold enough shingles of any item, by a bitmap of fixed size, can't
 match, so no fingerprints are made for them.
 
+A document can also be a longer item without some of its words. It is then compared
+as a whole with the longer items that share enough of its shingles.
+
 Documents are read where they lie, without a shuffle. The benchmark is taken in
 parts of a bounded size, each of which goes to all executors.
 """
@@ -58,7 +61,7 @@ class _Index:
     def __init__(self, ids: list[int], words: Runs, shingles: Runs):
         sizes = np.diff(words.bounds)
         self.ids, self.words = ids, words
-        self.sizes = np.unique(sizes)
+        self.sizes, self.lengths = np.unique(sizes), sizes
         self.prints = np.stack(
             [_fingerprints(_signs(words.values[a:b]).sum(axis=0)[None])[0] for a, b in zip(words.bounds[:-1], words.bounds[1:])]
         )
@@ -69,6 +72,9 @@ class _Index:
         order = np.argsort(keys, axis=None, kind="stable")
         self.keys = keys.ravel()[order]
         self.items = np.repeat(np.arange(len(sizes)), BLOCKS * len(flips))[order]
+        self.counts = np.diff(shingles.bounds)
+        order = np.argsort(shingles.values)
+        self.sorted, self.holders = shingles.values[order], np.repeat(np.arange(len(sizes)), self.counts)[order]
         self.bitmap = np.zeros(1 << _BITMAP_BITS, bool)
         self.bitmap[shingles.values >> np.uint64(64 - _BITMAP_BITS)] = True
 
@@ -89,6 +95,15 @@ class _Index:
         near = bits <= RADIUS
         return row[near], item[near], bits[near]
 
+    def longer_items(self, n_words: int, shingles: np.ndarray) -> np.ndarray:
+        """Items of more than ``n_words`` words that a whole document with these shingles can match."""
+        distinct = np.unique(shingles)
+        low = np.searchsorted(self.sorted, distinct, "left")
+        n = np.searchsorted(self.sorted, distinct, "right") - low
+        holders = self.holders[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        common = np.minimum(np.bincount(holders, minlength=len(self.ids)), len(shingles))
+        return np.flatnonzero((self.lengths > n_words) & (common >= MIN_SIMILARITY * self.counts))
+
     def matches(self, words: np.ndarray, shingles: np.ndarray) -> Iterator[tuple]:
         """The best window of one document for each item that it holds."""
         held = self.bitmap[shingles >> np.uint64(64 - _BITMAP_BITS)]
@@ -117,6 +132,12 @@ class _Index:
                     if similarity >= MIN_SIMILARITY:
                         found = (similarity, -start, size, bits)
                         best[item] = max(best.get(item, found), found)
+        if len(words) < self.sizes[-1] and counts[-1] >= MIN_SIMILARITY * len(shingles):
+            for item in self.longer_items(len(words), shingles).tolist():
+                similarity = self._similarity(words, item)
+                if similarity >= MIN_SIMILARITY:
+                    own = _fingerprints(_signs(words).sum(axis=0)[None])[0]
+                    best[item] = (similarity, 0, len(words), int(np.bitwise_count(own ^ self.prints[item]).sum()))
         for item, (similarity, start, size, bits) in best.items():
             yield self.ids[item], similarity, -start, size, bits
 
@@ -172,7 +193,8 @@ def benchmark_passages(
     """One row for each document and benchmark item that it holds.
 
     ``similarity`` (0.75 or more) is that of the most similar window, which starts
-    at ``first_word`` (from 0) and has ``n_words`` words. Words are runs of letters
+    at ``first_word`` (from 0) and has ``n_words`` words: as many as the item, or the
+    whole document if that is shorter. Words are runs of letters
     and digits; capitals count as small letters, accented Latin ones included. Items with a null id or without words match
     nothing, and neither do documents with a null or empty text; a document with a
     null id is returned with that. Rows that repeat an item count once; rows that
