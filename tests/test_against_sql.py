@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.frames import assert_same_rows, duckdb_result
-from tidemark.plans import both_jobs, fx_jobs, stdev_jobs
+from tidemark.plans import both_jobs, continued_reports, fx_jobs, stdev_jobs
 from tidemark.plans.reference_sql import QUERY_STATEMENTS, statement
 
 QUERIES = {
@@ -35,6 +35,7 @@ QUERIES = {
     "rolling_stdev_report": stdev_jobs.rolling_stdev_report,
     "rolling_stdev_report_all_hours": stdev_jobs.rolling_stdev_report_all_hours,
     "stdev_at_hour": stdev_jobs.stdev_at_hour,
+    "rolling_stdev_continue_from_state": continued_reports.rolling_stdev_continue_from_state,
     "incremental_stdev_recurrence": stdev_jobs.incremental_stdev_recurrence,
     "stdev_state_snapshot": stdev_jobs.stdev_state_snapshot,
     "security_report_head": stdev_jobs.security_report_head,

@@ -14,14 +14,16 @@ import pytest
 from tests.frames import assert_same_rows, duckdb_result
 from tests.test_against_sql import QUERIES
 from tidemark.operators.checks import CheckFailed
-from tidemark.plans import fx_jobs, incremental
+from tidemark.plans import incremental
 from tidemark.plans.reference_sql import QUERY_STATEMENTS, statement
 
-GATED = {"convert_fx_prices", "convert_fx_prices_one_day", "export_converted_csv"}
-# With a pair listed twice under different flags, one tick yields rows with
-# different new prices at the same time and id, so "the latest row" is not
-# unique; the conversion job itself refuses such a reference.
-AMBIGUOUS = {"end_of_day_converted_price"}
+GATED = {
+    "convert_fx_prices",
+    "convert_fx_prices_one_day",
+    "end_of_day_converted_price",
+    "export_converted_csv",
+    "recover_misspelt_pair_ticks",
+}
 
 
 @pytest.fixture(scope="module")
@@ -29,17 +31,14 @@ def odd():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - GATED - AMBIGUOUS))
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - GATED))
 def test_odd_tables_match_reference_sql(spark, odd, name):
     actual = QUERIES[name](spark, odd).toPandas()
     expected = duckdb_result(odd, statement(QUERY_STATEMENTS[name]))
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [fx_jobs.convert_fx_prices, fx_jobs.convert_fx_prices_one_day, incremental.convert_fx_prices_merge_late_rates],
-)
+@pytest.mark.parametrize("job", [*(QUERIES[name] for name in sorted(GATED)), incremental.convert_fx_prices_merge_late_rates])
 def test_repeated_pair_stops_conversion_jobs(spark, odd, job):
     with pytest.raises(CheckFailed):
         job(spark, odd)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,13 +132,29 @@ def test_negative_value_is_reported(report_df):
 
 
 def test_recurrence_matches_recomputed_windows(spark):
-    snaps = spark.createDataFrame(_rows(), SECURITY_SNAPS)
-    out = series.recurrence_window(series.snap_series(snaps)).toPandas()
+    rows = _rows()
+    # Prices near a million that hardly move, and one spike of a million among small ones.
+    rows += [("steady", BASE + dt.timedelta(hours=h), 1e6 + h % 3 * 0.01, 0.1, 5.0, BASE) for h in range(90)]
+    rows += [("spike", BASE + dt.timedelta(hours=h), 1e6 if h == 30 else 100 + h % 7 * 0.01, 3.0, 4.0, BASE) for h in range(90)]
+    snaps = spark.createDataFrame(rows, SECURITY_SNAPS)
+    key = ["security_id", "snap_time"]
+    out = series.recurrence_window(snaps).toPandas().merge(series.snap_series(snaps).toPandas(), on=key)
+    assert len(out) == len({r[:2] for r in rows})
+    prices = {r[:2]: r[2] for r in rows}
     for c in ("bid", "mid", "ask"):
         a, b = out[f"{c}_window"], out[f"{c}_recur"]
         assert (a.isna() == b.isna()).all()
         both = a.notna()
-        assert ((a[both] - b[both]).abs() <= 1e-9 * a[both].abs().clip(lower=1.0)).all()
+        assert ((a[both] - b[both]).abs() <= 1e-9 * a[both]).all()
+        assert (b[both & (a == 0)] == 0).all()
+    for row in out[out.security_id.isin(["spike", "steady"]) & out.bid_recur.notna()].itertuples():
+        window = [prices[row.security_id, row.snap_time - dt.timedelta(hours=h)] for h in range(20)]
+        assert row.bid_recur == pytest.approx(statistics.stdev(window), rel=1e-9)
+
+
+def test_recurrence_computes_no_full_window(spark):
+    plan = series.recurrence_window(spark.createDataFrame(_rows(), SECURITY_SNAPS))._jdf.queryExecution().executedPlan().toString()
+    assert "stddev" not in plan and plan.count("Exchange") == 1
 
 
 def test_run_summary_splits_at_repeated_snap(spark):

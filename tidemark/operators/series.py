@@ -80,12 +80,41 @@ def snap_series(
     of the first copy's run up to it), ``seq_first`` (run number of the first
     copy), ``<c>_window`` and ``<c>_filled`` for each value column.
     """
+    run, frame = _running(key, time), _w(key, time).rowsBetween(-(window - 1), Window.currentRow)
+    window_cols = []
+    for c in values:
+        v = finite_or_null(c)
+        window_cols += [
+            F.count(v).over(frame).alias(f"__{c}_n"),
+            F.stddev_samp(v).over(frame).alias(f"__{c}_sd"),
+        ]
+    s2 = positions(snaps, [*values, *keep], *window_cols, step_us=step_us, key=key, time=time)
+    for c in values:
+        full = (F.col("run_len") >= window) & (F.col(f"__{c}_n") == window)
+        s2 = s2.withColumn(f"{c}_window", F.when(full, F.col(f"__{c}_sd")))
+    s3 = s2.select(
+        "*",
+        *[F.last(f"{c}_window", ignorenulls=True).over(run).alias(f"{c}_filled") for c in values],
+    )
+    return s3.drop(*[f"__{c}_{x}" for c in values for x in ("n", "sd")])
+
+
+def positions(
+    snaps: DataFrame,
+    keep: Sequence[str],
+    *more: Column,
+    step_us: int = MICROS_PER_HOUR,
+    key: str = KEY,
+    time: str = TIME,
+) -> DataFrame:
+    """Distinct snaps with their place in the series and in its runs, before any statistics.
+
+    These are the columns of :func:`snap_series` up to ``seq_first``; ``more``
+    are window expressions to compute alongside.
+    """
     w, run = _w(key, time), _running(key, time)
     before = _w(key, time).rowsBetween(Window.unboundedPreceding, -1)
-    frame = _w(key, time).rowsBetween(-(window - 1), Window.currentRow)
-
-    base = collapse_copies(snaps, list(values) + list(keep), key, time)
-    s1 = base.select(
+    s1 = collapse_copies(snaps, keep, key, time).select(
         "*",
         F.row_number().over(w).alias("idx"),
         F.lag(time).over(w).alias("prev_time"),
@@ -98,31 +127,16 @@ def snap_series(
     starts = F.max(F.when(F.col("broken") | (F.col("idx") == 1), F.col("idx"))).over(run)
     repeated = F.max(F.when(F.col("copies") >= 2, F.col("idx"))).over(before)
     breaks = F.col("broken").cast("long") + F.col("copies") - 1
-    window_cols = []
-    for c in values:
-        v = finite_or_null(c)
-        window_cols += [
-            F.count(v).over(frame).alias(f"__{c}_n"),
-            F.stddev_samp(v).over(frame).alias(f"__{c}_sd"),
-        ]
     s2 = s1.select(
         "*",
         starts.alias("__start"),
         repeated.alias("__rep"),
         (F.sum(breaks).over(run) - (F.col("copies") - 1)).alias("seq_first"),
-        *window_cols,
+        *more,
     )
-    s2 = s2.withColumn(
+    return s2.withColumn(
         "run_len", F.col("idx") - F.greatest("__start", F.coalesce("__rep", F.lit(0))) + 1
-    )
-    for c in values:
-        full = (F.col("run_len") >= window) & (F.col(f"__{c}_n") == window)
-        s2 = s2.withColumn(f"{c}_window", F.when(full, F.col(f"__{c}_sd")))
-    s3 = s2.select(
-        "*",
-        *[F.last(f"{c}_window", ignorenulls=True).over(run).alias(f"{c}_filled") for c in values],
-    )
-    return s3.drop("__start", "__rep", *[f"__{c}_{x}" for c in values for x in ("n", "sd")])
+    ).drop("__start", "__rep")
 
 
 def expand_copies(df: DataFrame, copies: str = "copies", name: str = "copy") -> DataFrame:
@@ -302,18 +316,17 @@ def latest_before(series: DataFrame, start: str | dt.datetime, columns: Sequence
 
 def state_snapshot(
     series: DataFrame,
-    cutoff: str | dt.datetime,
+    cutoff: str | dt.datetime | None = None,
     *,
     values: Sequence[str] = VALUE_COLUMNS,
     window: int = WINDOW,
 ) -> DataFrame:
     """Per key, what is needed to continue the rolling statistics after ``cutoff``.
 
-    The last snap at or before ``cutoff``, its run length (a repeated last snap
+    The last snap at or before ``cutoff`` (of all, without one), its run length (a repeated last snap
     starts a run of one), the run's last ``window - 1`` values per column (oldest
     first, non-finite as null) and the filled values.
     """
-    cut = ntz(cutoff)
     keep = window - 1
     tail = _w().rowsBetween(-(keep - 1), Window.currentRow)
     run_length = F.when(F.col("copies") >= 2, F.lit(1).cast("long")).otherwise(F.col("run_len"))
@@ -324,7 +337,9 @@ def state_snapshot(
             F.collect_list(F.struct(finite_or_null(c).alias("v"))).over(tail), lambda s: s["v"]
         )
         windows.append(recent.alias(f"__{c}_recent"))
-    last = (F.col(TIME) <= cut) & (F.col("next_time").isNull() | (F.col("next_time") > cut))
+    last = F.col("next_time").isNull()
+    if cutoff is not None:
+        last = (F.col(TIME) <= ntz(cutoff)) & (last | (F.col("next_time") > ntz(cutoff)))
     rows = series.select("*", run_length.alias("run_length"), *windows).where(last)
     return rows.select(
         KEY,
@@ -336,81 +351,59 @@ def state_snapshot(
 
 
 def recurrence_window(
-    series: DataFrame,
+    snaps: DataFrame,
     *,
     values: Sequence[str] = VALUE_COLUMNS,
     window: int = WINDOW,
 ) -> DataFrame:
-    """Window standard deviations carried from row to row by running statistics.
+    """Window standard deviations carried from row to row by stored running statistics.
 
-    Instead of recomputing each window, the mean and the sum of squared
-    deviations ``m2`` are updated as each row enters and the row ``window`` back
-    leaves:
+    Subtracting the value that leaves a window would keep its rounding error for
+    good, so nothing is subtracted. Rows are cut into blocks of ``window`` rows. A
+    window is then the end of one block and the start of the next: as it moves on, the
+    new value is added to the statistics of the start, and those of the end are
+    the ones stored one row further on. The two are merged for each row:
 
-        mean_i = mean_{i-1} + (x_i - x_{i-w}) / w
-        m2_i   = m2_{i-1} + (x_i - x_{i-w}) * (x_i - mean_i + x_{i-w} - mean_{i-1})
+        m2 = m2_end + m2_start + (mean_start - mean_end)**2 * n_end * n_start / window
 
-    The updates restart (from an exactly computed first window) wherever the
-    previous window is void: a new run, or a missing value. Each update is a
-    running sum over a window frame ordered by time, so it stays on the JVM.
-    Result columns ``<c>_recur`` are null where the window value is null.
+    Means are kept as distances from the block's least value, which keeps their digits
+    when prices are large and steady. Result columns ``<c>_recur`` are null where a
+    window is incomplete: in the first rows of a run, and after a missing value.
     """
     w = _w()
-    run = _running()
-    frame = w.rowsBetween(-(window - 1), Window.currentRow)
-    out = series
-    for c in values:
-        v = finite_or_null(c)
-        valid = F.col(f"{c}_window").isNotNull()
-        seg_w = Window.partitionBy(KEY, f"__seg_{c}").orderBy(TIME)
-        seg_run = seg_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = out.select(
-            "*",
-            v.alias(f"__x_{c}"),
-            F.lag(v, window).over(w).alias(f"__old_{c}"),
-            F.avg(v).over(frame).alias(f"__m0_{c}"),
-            (F.var_samp(v).over(frame) * (window - 1)).alias(f"__q0_{c}"),
-            F.lag(valid).over(w).alias(f"__pv_{c}"),
-            F.coalesce(F.lag(v).over(w) != v, F.lit(True)).alias(f"__chg_{c}"),
-        )
-        out = out.select(
-            "*",
-            (
-                F.col("idx")
-                - F.max(F.when(F.col(f"__chg_{c}"), F.col("idx"))).over(run)
-                + 1
-            ).alias(f"__same_{c}"),
-        )
-        opens = valid & ~F.coalesce(F.col(f"__pv_{c}"), F.lit(False))
-        out = out.select(
-            "*", F.sum(F.when(opens, 1).otherwise(0)).over(run).alias(f"__seg_{c}")
-        )
-        x, old = F.col(f"__x_{c}"), F.col(f"__old_{c}")
-        k = F.row_number().over(seg_w)
-        out = out.select("*", k.alias(f"__k_{c}"))
-        later = F.col(f"__k_{c}") > 1
-        out = out.select(
-            "*",
-            (
-                F.first(f"__m0_{c}").over(seg_run)
-                + F.sum(F.when(later, (x - old) / window).otherwise(0.0)).over(seg_run)
-            ).alias(f"__mean_{c}"),
-        )
-        mean, prev_mean = F.col(f"__mean_{c}"), F.lag(f"__mean_{c}").over(seg_w)
-        out = out.select("*", prev_mean.alias(f"__pmean_{c}"))
-        step = (x - old) * (x - mean + old - F.col(f"__pmean_{c}"))
-        m2 = F.first(f"__q0_{c}").over(seg_run) + F.sum(F.when(later, step).otherwise(0.0)).over(seg_run)
-        # A window of equal values has no spread at all; a counter of equal
-        # neighbours keeps the accumulated rounding of the updates out of it.
-        flat = F.col(f"__same_{c}") >= window
-        out = out.select(
-            "*",
-            F.when(valid & flat, F.lit(0.0))
-            .when(valid, F.sqrt(F.greatest(m2, F.lit(0.0)) / (window - 1)))
-            .alias(f"{c}_recur"),
-        )
-        out = out.drop(*[f"__{p}_{c}" for p in ("x", "old", "m0", "q0", "pv", "chg", "same", "seg", "k", "mean", "pmean")])
-    return out
+    rows = positions(snaps, list(values)).withColumn("__block", F.floor((F.col("idx") - 1) / window))
+    block = Window.partitionBy(KEY, "__block")
+    growing = block.orderBy(TIME).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shrinking = block.orderBy(F.desc(TIME)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.select("*", *[F.min(finite_or_null(c)).over(block).alias(f"__{c}_base") for c in values])
+    for side, frame in (("start", growing), ("end", shrinking)):
+        found = []
+        for c in values:
+            v = finite_or_null(c) - F.col(f"__{c}_base")
+            found += [
+                F.count(v).over(frame).alias(f"__{c}_{side}_n"),
+                F.avg(v).over(frame).alias(f"__{c}_{side}_mean"),
+                (F.var_pop(v).over(frame) * F.count(v).over(frame)).alias(f"__{c}_{side}_m2"),
+            ]
+        rows = rows.select("*", *found)
+    kept = ("base", "end_n", "end_mean", "end_m2")
+    rows = rows.select(
+        "*", *[F.lag(f"__{c}_{x}", window - 1).over(w).alias(f"__{c}_old_{x}") for c in values for x in kept]
+    )
+
+    def merged(c: str) -> Column:
+        def of(name: str) -> Column:
+            return F.col(f"__{c}_{name}")
+
+        n, old_n = of("start_n"), of("old_end_n")
+        apart = (of("start_mean") - of("old_end_mean")) + (of("base") - of("old_base"))
+        both = of("start_m2") + of("old_end_m2") + apart * apart * n * old_n / window
+        # A block's last row has its whole window in the block.
+        whole = F.col("idx") % window == 0
+        m2 = F.when(whole, F.when(n == window, of("start_m2"))).otherwise(F.when(n + old_n == window, both))
+        return F.when(F.col("run_len") >= window, F.sqrt(m2 / (window - 1)))
+
+    return rows.select(KEY, TIME, "copies", *[merged(c).alias(f"{c}_recur") for c in values])
 
 
 def gap_alerts(series: DataFrame) -> DataFrame:

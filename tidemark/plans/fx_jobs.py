@@ -147,8 +147,10 @@ def recover_misspelt_pair_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def end_of_day_converted_price(spark: SparkSession, folder: str) -> DataFrame:
-    """Last available new price of each pair on each day."""
-    return conversion.end_of_day_converted_price(_converted(spark, folder))
+    """Last available new price of each pair on each day; refuses a pair reference that repeats a code."""
+    ticks, pair_ref, spots = _inputs(spark, folder)
+    checks.require_empty(checks.check_unique_pair(pair_ref), "check_unique_pair")
+    return conversion.end_of_day_converted_price(conversion.convert_prices(ticks, pair_ref, spots))
 
 
 def conversion_outcomes_by_pair_day(spark: SparkSession, folder: str) -> DataFrame:

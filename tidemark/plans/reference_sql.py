@@ -17,6 +17,7 @@ RANGES = {
     "stdev_report": ("2021-11-20 00:00:00", "2021-11-23 09:00:00"),
     "stdev_report_all_hours": ("2021-10-25 00:00:00", "2021-11-26 23:00:00"),
     "stdev_at_hour": ("2021-11-22 15:00:00", "2021-11-22 15:00:00"),
+    "stdev_report_later_hours": ("2021-11-23 10:00:00", "2021-11-26 23:00:00"),
 }
 
 # Query name -> statement that states its result.
@@ -52,6 +53,7 @@ QUERY_STATEMENTS = {
     "stdev_at_hour": "stdev_at_hour",
     "rolling_stdev_stream": "stdev_report_all_hours",
     "rolling_stdev_report_merge_late_snaps": "stdev_report",
+    "rolling_stdev_continue_from_state": "stdev_report_later_hours",
     "incremental_stdev_recurrence": "window_stdev_per_snap",
     "stdev_state_snapshot": "state_at_cutoff",
     "security_report_head": "report_head",

@@ -157,7 +157,7 @@ def rolling_stdev_filled_per_snap(spark: SparkSession, folder: str) -> DataFrame
 
 def incremental_stdev_recurrence(spark: SparkSession, folder: str) -> DataFrame:
     """Window standard deviations carried snap to snap by running statistics."""
-    recur = series.recurrence_window(series.snap_series(_snaps(spark, folder)))
+    recur = series.recurrence_window(_snaps(spark, folder))
     rows = series.expand_copies(recur)
     return rows.select(
         "security_id",
