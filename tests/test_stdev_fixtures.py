@@ -154,7 +154,8 @@ def test_recurrence_matches_recomputed_windows(spark):
 
 def test_recurrence_computes_no_full_window(spark):
     plan = series.recurrence_window(spark.createDataFrame(_rows(), SECURITY_SNAPS))._jdf.queryExecution().executedPlan().toString()
-    assert "stddev" not in plan and plan.count("Exchange") == 1
+    # One shuffle collapses copies, one brings a security together.
+    assert "stddev_samp" not in plan and plan.count("Exchange") == 2
 
 
 def test_run_summary_splits_at_repeated_snap(spark):

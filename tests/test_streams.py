@@ -6,6 +6,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pandas as pd
+
+from tests.frames import assert_same_rows
 from tidemark.operators import series
 from tidemark.plans import conversion
 from tidemark.sources.schemas import PAIR_REF, PRICE_TICKS, SECURITY_SNAPS, SPOT_RATES
@@ -26,17 +29,13 @@ def _stream(spark, schema, folder):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(folder, "*"))
 
 
-def _lose_parts(root, of=""):
+def _lose_parts(root):
     """Move result partitions away."""
     for name in os.listdir(os.path.join(root, "result")):
-        if "=" in name and of in name:
+        if "=" in name:
             os.rename(os.path.join(root, "result", name), os.path.join(root, f"lost-{name}"))
 
 
-def _bucket_of(spark, security, buckets):
-    return spark.sql(f"SELECT pmod(xxhash64('{security}'), {buckets})").first()[0]
-
-
 def test_late_rate_updates_written_match(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     ticks_in, spots_in = os.path.join(run, "ticks"), os.path.join(run, "spots")
@@ -75,31 +74,73 @@ def test_late_rate_updates_written_match(spark):
     assert {r.tick_id: r.spot_mid_rate for r in final.collect()} == {1: 111.0, 2: None, 3: 112.0}
 
 
-def test_late_snap_retracts_gap_alert(spark):
+def _forget_last_commit(checkpoint, aside):
+    """Leave the checkpoint as a stop between a batch's output and its commit would."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.rename(os.path.join(commits, name), os.path.join(aside, name))
+
+
+def test_late_snaps_change_report_and_alerts_across_restarts(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    snaps_in = os.path.join(run, "snaps")
+    snaps_in, root, checkpoint = (os.path.join(run, n) for n in ("snaps", "results", "checkpoint"))
+
+    def snap(sec, hours, bid=None, minutes=0):
+        price = 100.0 + hours * hours if bid is None else bid
+        return (sec, h(hours, minutes), price, 1e6 + hours % 3 / 100, 7.0, h(hours))
+
+    # A: a hole that a late snap fills. B: a gap that stays. C: a late copy. D: a late half-hour snap.
+    # E: missing and infinite prices. F: its first snap comes last.
+    deliveries = [
+        [snap("A", x) for x in range(24) if x != 12] + [snap("B", x) for x in (0, 2)] + [snap("C", x) for x in range(21)],
+        [snap("A", x) for x in range(24, 30)] + [snap("D", x) for x in range(30)] + [snap("F", x) for x in range(1, 25)],
+        [snap("A", 12), snap("C", 20), snap("D", 5, minutes=30), snap("F", 0)],
+        [snap("E", x, float("nan") if x == 3 else float("inf") if x == 30 else None) for x in range(60)] + [snap("C", 21), snap("A", 31)],
+    ]
+    arrived = []
+    for i, rows in enumerate(deliveries):
+        _write(spark, rows, SECURITY_SNAPS, snaps_in, f"delivery{i}")
+        arrived += rows
+        snap_streams.snap_stream(_stream(spark, SECURITY_SNAPS, snaps_in), root, checkpoint).awaitTermination()
+        if i == 2:
+            _forget_last_commit(checkpoint, run)
+        whole = series.snap_series(spark.createDataFrame(arrived, SECURITY_SNAPS))
+        report = snap_streams.read_report(spark, root, "2021-11-20 00:00:00", "2021-11-23 00:00:00")
+        assert_same_rows(
+            report.toPandas(), series.rolling_stdev_grid(whole, "2021-11-20 00:00:00", "2021-11-23 00:00:00").toPandas()
+        )
+        assert_same_rows(snap_streams.read_gap_alerts(spark, root).toPandas(), series.gap_alerts(whole).toPandas())
+    alerts = {(r.security_id, r.snap_time) for r in snap_streams.read_gap_alerts(spark, root).collect()}
+    assert ("A", h(13)) not in alerts and {("A", h(31)), ("B", h(2)), ("C", h(20))} <= alerts
 
-    def snap(sec, hours):
-        return (sec, h(hours), 1.0, 1.0, 1.0, h(hours))
 
-    on_time = [snap("A", x) for x in (0, 1, 3, 4)] + [snap("B", x) for x in (0, 2)]
-    late = [snap("A", 2)]
-    _write(spark, on_time, SECURITY_SNAPS, snaps_in, "a")
-    root, checkpoint = os.path.join(run, "store"), os.path.join(run, "checkpoint")
-    cols = ["security_id", "prev_snap_time", "snap_time", "gap_us"]
+def test_batch_in_order_reads_no_history(spark):
+    class State:
+        def __init__(self, value=None):
+            self.value, self.rows, self.reads = value, [], 0
 
-    def start():
-        return snap_streams.gap_alert_stream(_stream(spark, SECURITY_SNAPS, snaps_in), root, checkpoint, buckets=4)
+        def update(self, value):
+            self.value = value
 
-    start().awaitTermination()
-    assert {r.security_id for r in snap_streams.read_result(spark, root, cols).collect()} == {"A", "B"}
+        def appendList(self, rows):
+            self.rows += rows
 
-    _lose_parts(root, of=f"bucket={_bucket_of(spark, 'A', 4)}")
-    _write(spark, late, SECURITY_SNAPS, snaps_in, "b")
-    start().awaitTermination()
-    final = snap_streams.read_result(spark, root, cols).collect()
-    expected = series.gap_alerts(
-        series.snap_series(spark.createDataFrame(on_time + late, SECURITY_SNAPS))
-    ).collect()
-    assert sorted(map(tuple, final)) == sorted(map(tuple, expected))
-    assert [r.security_id for r in final] == ["B"]
+        def get(self):
+            self.reads += 1
+            return self.value if self.value else iter(self.rows)
+
+    processor = snap_streams.RollingSnaps()
+    processor.latest, processor.snaps = State(), State()
+    processor.latest.get = lambda: processor.latest.value
+
+    def send(*hours):
+        times = pd.to_datetime([h(x) for x in hours])
+        rows = pd.DataFrame({"snap_time": times, "bid": [float(x) for x in hours], "mid": 1.0, "ask": None})
+        return pd.concat(processor.handleInputRows(("A",), iter([rows]), None))
+
+    for x in range(40):
+        assert len(send(x)) == 1
+    assert processor.snaps.reads == 0 and len(processor.latest.value[1]) == 19
+    assert len(send(30)) == 10 and processor.snaps.reads == 1
