@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 
 from tests.frames import assert_same_rows, duckdb_result
-from tidemark.plans import both_jobs, continued_reports, fx_jobs, stdev_jobs
+from tidemark.plans import both_jobs, continued_reports, fx_jobs, incremental, stdev_jobs
 from tidemark.plans.reference_sql import QUERY_STATEMENTS, statement
 
 QUERIES = {
     "convert_fx_prices": fx_jobs.convert_fx_prices,
     "convert_fx_prices_one_day": fx_jobs.convert_fx_prices_one_day,
+    "convert_fx_prices_as_known": fx_jobs.convert_fx_prices_as_known,
     "asof_latest_spot": fx_jobs.asof_latest_spot,
     "enrich_ticks_with_pair_ref": fx_jobs.enrich_ticks_with_pair_ref,
     "spot_age_per_tick": fx_jobs.spot_age_per_tick,
@@ -36,6 +37,9 @@ QUERIES = {
     "rolling_stdev_report_all_hours": stdev_jobs.rolling_stdev_report_all_hours,
     "stdev_at_hour": stdev_jobs.stdev_at_hour,
     "rolling_stdev_continue_from_state": continued_reports.rolling_stdev_continue_from_state,
+    "report_change_log": incremental.report_change_log,
+    "converted_price_stdev_report": both_jobs.converted_price_stdev_report,
+    "stdev_as_published": continued_reports.stdev_as_published,
     "incremental_stdev_recurrence": stdev_jobs.incremental_stdev_recurrence,
     "stdev_state_snapshot": stdev_jobs.stdev_state_snapshot,
     "security_report_head": stdev_jobs.security_report_head,

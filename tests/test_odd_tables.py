@@ -19,7 +19,9 @@ from tidemark.plans.reference_sql import QUERY_STATEMENTS, statement
 
 GATED = {
     "convert_fx_prices",
+    "convert_fx_prices_as_known",
     "convert_fx_prices_one_day",
+    "converted_price_stdev_report",
     "end_of_day_converted_price",
     "export_converted_csv",
     "recover_misspelt_pair_ticks",

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tidemark.plans import conversion, stdev_jobs
+from tidemark.plans import both_jobs, conversion, stdev_jobs
 from tidemark.sources.tables import load
 
 
@@ -43,3 +45,9 @@ def test_filters_reach_the_scan(spark, sf001):
     snaps = load(spark, sf001, "security_snaps").where("security_id = 'SEC0000001'")
     text = snaps._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(security_id), EqualTo(security_id,SEC0000001)]" in text
+
+
+def test_validation_summary_computes_each_job_once(spark, sf001):
+    text = _plan(both_jobs.validation_summary(spark, sf001))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\bprice#", text)) == 1
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\bbid#", text)) == 1

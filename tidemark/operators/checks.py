@@ -8,8 +8,9 @@ and a small sample for the checks that must gate a run, and
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.plans.conversion import NO_SPOT, UNSUPPORTED
@@ -39,6 +40,12 @@ def findings(checks: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def row_findings(rows: DataFrame, violations: Mapping[str, Column]) -> DataFrame:
+    """Rows that violate any of several conditions, once for each, with a ``check`` column first; one pass."""
+    failed = F.array_compact(F.array(*(F.when(bad, F.lit(name)) for name, bad in violations.items())))
+    return rows.select(F.explode(failed).alias("check"), *rows.columns)
+
+
 # Price conversion.
 
 
@@ -67,23 +74,35 @@ def pair_ref_key_unique(pair_ref: DataFrame) -> DataFrame:
     )
 
 
+def conversion_violations() -> dict[str, Column]:
+    """What is wrong with a converted row, by the name of the check; never null."""
+    new, spot, convert, comment = (F.col(c) for c in ("new_price", "spot_mid_rate", "convert_price", "comments"))
+    needs = F.coalesce(convert & spot.isNull(), F.lit(False))
+    return {
+        "check_passthrough": F.coalesce(~convert, F.lit(False)) & F.coalesce(new != F.col("price"), F.lit(True)),
+        "check_unsupported": convert.isNull() & (new.isNotNull() | ~comment.eqNullSafe(F.lit(UNSUPPORTED))),
+        "check_missing_spot": needs & (new.isNotNull() | ~comment.eqNullSafe(F.lit(NO_SPOT))),
+    }
+
+
 def check_passthrough(converted: DataFrame) -> DataFrame:
     """Pass-through rows whose new price is missing or differs from the price."""
-    differs = F.coalesce(F.col("new_price") != F.col("price"), F.lit(True))
-    return converted.where((F.col("convert_price") == F.lit(False)) & differs)
+    return converted.where(conversion_violations()["check_passthrough"])
 
 
 def check_unsupported(converted: DataFrame) -> DataFrame:
     """Unsupported rows that carry a new price or lack the unsupported comment."""
-    bad = F.col("new_price").isNotNull() | ~F.col("comments").eqNullSafe(F.lit(UNSUPPORTED))
-    return converted.where(F.col("convert_price").isNull() & bad)
+    return converted.where(conversion_violations()["check_unsupported"])
 
 
 def check_missing_spot(converted: DataFrame) -> DataFrame:
     """Convertible rows without a spot rate that carry a price or the wrong comment."""
-    bad = F.col("new_price").isNotNull() | ~F.col("comments").eqNullSafe(F.lit(NO_SPOT))
-    needs = F.coalesce(F.col("convert_price") & F.col("spot_mid_rate").isNull(), F.lit(False))
-    return converted.where(needs & bad)
+    return converted.where(conversion_violations()["check_missing_spot"])
+
+
+def conversion_violation_counts(converted: DataFrame) -> DataFrame:
+    """One row with the number of violating rows of each conversion check, from one pass."""
+    return converted.agg(*(F.count_if(bad).alias(name) for name, bad in conversion_violations().items()))
 
 
 # Rolling standard deviation report.
@@ -142,12 +161,32 @@ def check_min_observations(report: DataFrame, minimum: int = 20) -> DataFrame:
     )
 
 
+def _negative() -> Column:
+    return reduce(Column.__or__, (F.coalesce(F.col(c) < 0, F.lit(False)) for c in STDEV_COLUMNS))
+
+
 def check_non_negative(report: DataFrame) -> DataFrame:
     """Rows with a negative standard deviation in any column; zero and null pass."""
-    negative = F.lit(False)
-    for c in STDEV_COLUMNS:
-        negative = negative | F.coalesce(F.col(c) < 0, F.lit(False))
-    return report.where(negative)
+    return report.where(_negative())
+
+
+def report_violation_counts(report: DataFrame, minimum: int = 20) -> DataFrame:
+    """One row with the number of rows that each report check returns, from one pass.
+
+    Rows are counted per hour, then per security, then over all.
+    """
+    hours = report.groupBy("security_id", "snap_time").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(_negative()).alias("negative"), *(F.count(c).alias(c) for c in STDEV_COLUMNS)
+    )
+    securities = hours.groupBy("security_id").agg(
+        F.count_if(F.col("rows") > 1).alias("repeated"),
+        F.sum(F.col("rows") - 1).alias("surplus"),
+        F.sum("negative").alias("negative"),
+        *(F.sum(c).alias(c) for c in STDEV_COLUMNS),
+    )
+    thin = sum(F.when(F.col(c) < minimum, F.col(c)).otherwise(0) for c in STDEV_COLUMNS)
+    counts = {"check_unique_snap": "repeated", "check_increasing_time": "surplus", "check_min_observations": thin, "check_non_negative": "negative"}
+    return securities.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in counts.items()))
 
 
 def report_value_counts(report: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The rolling standard deviation report, continued from the state that the last run stored."""
+"""Rolling standard deviation reports over time: continued from the last run's state, and as once published."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.functions import ntz
 from tidemark.operators import series
 from tidemark.operators.continuing import continued_series, late_securities
-from tidemark.plans.stdev_jobs import HISTORY_END, REPORT_COLUMNS, REPORT_END
+from tidemark.operators.published import published_stdevs
+from tidemark.plans.stdev_jobs import HISTORY_END, REPORT_COLUMNS, REPORT_END, REPORT_START
 from tidemark.session import run_path, stage
 from tidemark.sources.tables import load
 
@@ -56,3 +57,8 @@ def rolling_stdev_continue_from_state(spark: SparkSession, folder: str) -> DataF
         spark, path, run_path(spark, "continued", "next_state"), snaps.where(~known), snaps.where(known), CONTINUED_START, HISTORY_END
     )
     return stage(report.select(*REPORT_COLUMNS), run_path(spark, "continued", "report"))
+
+
+def stdev_as_published(spark: SparkSession, folder: str) -> DataFrame:
+    """What each hourly run of the reporting range showed, from only the snaps loaded by then."""
+    return published_stdevs(load(spark, folder, "security_snaps"), REPORT_START, REPORT_END)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import MICROS_PER_HOUR, micros_between, trim_space
 from tidemark.operators.asof import DEFAULT_BUCKET_US, asof_join
+from tidemark.operators.asof_known import asof_known
 from tidemark.operators.lookup import MAX_BROADCAST_ROWS, bounded_broadcast, lookup_left_join
 from tidemark.sources.schemas import CONVERTED_PRICES, PRICE_TICKS
 
@@ -101,6 +102,40 @@ def convert_prices(
     ``keep`` names further columns of ``ticks`` to pass through.
     """
     matched = match_spot_rates(ticks, spots, tolerance_us=tolerance_us, bucket_us=bucket_us)
+    return priced(matched, pair_ref, max_broadcast_rows=max_broadcast_rows, keep=keep)
+
+
+def convert_prices_as_known(
+    ticks: DataFrame,
+    pair_ref: DataFrame,
+    spots: DataFrame,
+    *,
+    tolerance_us: int = DEFAULT_TOLERANCE_US,
+    bucket_us: int = DEFAULT_BUCKET_US,
+) -> DataFrame:
+    """The conversion as it stood when each tick was stored: only rates loaded by then can match.
+
+    Ticks without a storing time have no rate.
+    """
+    matched = asof_known(
+        ticks,
+        spots.where(F.col("timestamp").isNotNull() & F.col("loaded_at").isNotNull()),
+        by="ccy_pair",
+        on="timestamp",
+        left_known="received_at",
+        right_known="loaded_at",
+        tie_break="rate_id",
+        payload=["spot_mid_rate"],
+        tolerance_us=tolerance_us,
+        bucket_us=bucket_us,
+    )
+    return priced(matched, pair_ref)
+
+
+def priced(
+    matched: DataFrame, pair_ref: DataFrame, *, max_broadcast_rows: int = MAX_BROADCAST_ROWS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Ticks that have their spot rate, with the pair flags, new price and comment."""
     enriched = lookup_left_join(
         matched, pair_ref.select("ccy_pair", "convert_price", "conversion_factor"), "ccy_pair",
         max_broadcast_rows,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import interval, ntz
 from tidemark.operators import checks
 from tidemark.plans import conversion, spot_reports
-from tidemark.session import job_path
+from tidemark.session import job_path, stage
 from tidemark.sources import csv
 from tidemark.sources.schemas import CONVERTED_PRICES
 from tidemark.sources.tables import load
@@ -61,13 +61,7 @@ def run_conversion(
     converted = conversion.convert_prices(ticks, pair_ref, spots, **options)
     converted.write.mode("overwrite").parquet(output)
     stored = spark.read.parquet(output)
-    checks.findings(
-        {
-            "check_passthrough": checks.check_passthrough(stored),
-            "check_unsupported": checks.check_unsupported(stored),
-            "check_missing_spot": checks.check_missing_spot(stored),
-        }
-    ).write.mode("overwrite").parquet(findings_path)
+    checks.row_findings(stored, checks.conversion_violations()).write.mode("overwrite").parquet(findings_path)
     return stored
 
 
@@ -113,6 +107,13 @@ def convert_fx_prices_one_day(spark: SparkSession, folder: str) -> DataFrame:
     return convert_one_day(spark, ticks, pair_ref, spots, CONVERSION_DAY, job_path(spark, folder, "daily"))
 
 
+def convert_fx_prices_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Every converted price as it stood when its tick was stored, written as a table."""
+    ticks, pair_ref, spots = _inputs(spark, folder)
+    checks.require_empty(checks.check_unique_pair(pair_ref), "check_unique_pair")
+    return stage(conversion.convert_prices_as_known(ticks, pair_ref, spots), job_path(spark, folder, "convert_fx_prices_as_known"))
+
+
 def _converted(spark: SparkSession, folder: str) -> DataFrame:
     """The conversion as a lazy plan, without the gate or any write (for reports)."""
     ticks, pair_ref, spots = _inputs(spark, folder)

@@ -28,13 +28,15 @@ from tidemark.functions import MICROS_PER_HOUR, bucket_of, interval, ntz
 from tidemark.operators import checks
 from tidemark.operators.lookup import bounded_broadcast
 from tidemark.plans import conversion, stdev_jobs
-from tidemark.session import run_path, stage
+from tidemark.session import job_path, run_path, stage
 from tidemark.sources.tables import load
 
 # Spot rates loaded at or before this time go into the first pass.
 RATES_LOADED_BY = "2021-11-22 00:00:00"
 # Snaps loaded at or before this time go into the first pass.
 SNAPS_LOADED_BY = "2021-11-21 12:00:00"
+# A value counts as changed if it differs by more than this share of the larger one.
+MIN_CHANGE = 1e-6
 # Hash buckets of the stored report.
 REPORT_BUCKETS = 64
 
@@ -112,8 +114,9 @@ def merge_late_rates(
     cells, _ = bounded_broadcast(cells)
     stored = spark.read.parquet(path)
     touched = stored.join(cells, ["ccy_pair", HOUR], "left_semi")
-    recomputed = with_hour(
-        conversion.convert_prices(touched.select(*conversion.TICK_COLUMNS), pair_ref, spots)
+    recomputed = stage(
+        with_hour(conversion.convert_prices(touched.select(*conversion.TICK_COLUMNS), pair_ref, spots)),
+        run_path(spark, "recomputed"),
     )
     result_cols = conversion.CONVERTED_COLUMNS
     changed, _ = bounded_broadcast(_changed_parts(touched, recomputed, HOUR, result_cols))
@@ -147,24 +150,54 @@ def store_report(spark: SparkSession, snaps: DataFrame, path: str, buckets: int
     return spark.read.parquet(path)
 
 
+def report_changes(before: DataFrame, after: DataFrame, reported_before: str) -> DataFrame:
+    """Values that differ between two versions of a report, one row per security, hour and column.
+
+    A value changed if one version lacks it, or if the two differ by more than a
+    millionth of the larger one. Hours before ``reported_before`` had been reported
+    already, so their changes are restatements.
+    """
+
+    def values(report: DataFrame, name: str) -> DataFrame:
+        # Rows repeated for copies of a snap are identical.
+        columns = F.array(*(F.struct(F.lit(c).alias("stdev_column"), F.col(c).alias(name)) for c in checks.STDEV_COLUMNS))
+        return report.select(*stdev_jobs.REPORT_COLUMNS).distinct().select("security_id", "snap_time", F.inline(columns))
+
+    old, new = F.col("old_stdev"), F.col("new_stdev")
+    changed = F.abs(new - old) > F.greatest(F.abs(new), F.abs(old)) * MIN_CHANGE
+    return (
+        values(before, "old_stdev")
+        .join(values(after, "new_stdev"), ["security_id", "snap_time", "stdev_column"], "full_outer")
+        .where((old.isNull() != new.isNull()) | changed)
+        .withColumn("change", new - old)
+        .withColumn("restated", F.col("snap_time") < ntz(reported_before))
+    )
+
+
 def merge_late_snaps(
     spark: SparkSession,
     path: str,
     snaps: DataFrame,
     late: DataFrame,
     buckets: int = REPORT_BUCKETS,
+    log_path: str | None = None,
+    reported_before: str = SNAPS_LOADED_BY,
 ) -> DataFrame:
     """Merge late snaps into a stored report; ``snaps`` is the complete snap table.
 
     Only securities with late snaps are recomputed, from all of their snaps; new
-    securities and new copies of repeated snaps add rows.
+    securities and new copies of repeated snaps add rows. With a ``log_path``, the
+    values that change are logged there first (see :func:`report_changes`).
     """
     affected = late.select("security_id").distinct()
     stored = spark.read.parquet(path)
     before = stored.join(affected, "security_id", "left_semi")
-    recomputed = stdev_jobs.rolling_stdev_report_of(
-        snaps.join(affected, "security_id", "left_semi")
-    ).withColumn(BUCKET, security_bucket(buckets))
+    recomputed = stage(
+        stdev_jobs.rolling_stdev_report_of(snaps.join(affected, "security_id", "left_semi")).withColumn(BUCKET, security_bucket(buckets)),
+        run_path(spark, "recomputed"),
+    )
+    if log_path:
+        stage(report_changes(before, recomputed, reported_before), log_path)
     changed, _ = bounded_broadcast(
         _changed_parts(before, recomputed, BUCKET, stdev_jobs.REPORT_COLUMNS), max_rows=buckets
     )
@@ -174,11 +207,21 @@ def merge_late_snaps(
     return spark.read.parquet(path)
 
 
-def rolling_stdev_report_merge_late_snaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the report from snaps loaded by a cut-off, store it, then merge later snaps."""
+def _merged_report(spark: SparkSession, folder: str, log_path: str | None = None) -> DataFrame:
     path = run_path(spark, "merge_late_snaps", "report")
     snaps = load(spark, folder, "security_snaps")
     loaded_by = F.col("loaded_at") <= ntz(SNAPS_LOADED_BY)
     store_report(spark, snaps.where(loaded_by), path)
-    merged = merge_late_snaps(spark, path, snaps, snaps.where(~loaded_by))
-    return merged.select(*stdev_jobs.REPORT_COLUMNS)
+    return merge_late_snaps(spark, path, snaps, snaps.where(~loaded_by), log_path=log_path)
+
+
+def rolling_stdev_report_merge_late_snaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the report from snaps loaded by a cut-off, store it, then merge later snaps."""
+    return _merged_report(spark, folder).select(*stdev_jobs.REPORT_COLUMNS)
+
+
+def report_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Which values changed, and by how much, when late snaps were merged into the stored report."""
+    path = job_path(spark, folder, "report_change_log")
+    _merged_report(spark, folder, path)
+    return spark.read.parquet(path)

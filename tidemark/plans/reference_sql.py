@@ -24,6 +24,7 @@ RANGES = {
 QUERY_STATEMENTS = {
     "convert_fx_prices": "converted_prices",
     "convert_fx_prices_one_day": "converted_prices_one_day",
+    "convert_fx_prices_as_known": "converted_prices_as_known",
     "convert_fx_prices_stream": "converted_prices",
     "convert_fx_prices_merge_late_rates": "converted_prices",
     "asof_latest_spot": "asof_spot_per_tick",
@@ -54,6 +55,9 @@ QUERY_STATEMENTS = {
     "rolling_stdev_stream": "stdev_report_all_hours",
     "rolling_stdev_report_merge_late_snaps": "stdev_report",
     "rolling_stdev_continue_from_state": "stdev_report_later_hours",
+    "report_change_log": "report_changes",
+    "converted_price_stdev_report": "converted_price_stdevs",
+    "stdev_as_published": "stdev_as_published",
     "incremental_stdev_recurrence": "window_stdev_per_snap",
     "stdev_state_snapshot": "state_at_cutoff",
     "security_report_head": "report_head",
