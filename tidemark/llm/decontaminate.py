@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import load
-from tidemark.llm.words import PUNCTUATION, SHINGLE_WORDS, Runs, blocks, mix, shingle_hashes, word_hashes
+from tidemark.llm.words import PUNCTUATION, SHINGLE_WORDS, Runs, blocks, mix, shingle_hashes, text_bytes, word_hashes
 
 MIN_SIMILARITY = 0.75
 #: Fingerprints within this many of 128 bits are candidates; 16 blocks with one bit of
@@ -161,8 +161,7 @@ def _searcher(items: list) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     ids, texts = [r[0] for r in items], [r[1] for r in items]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (_, data), *_ = blocks(pa.array(texts, pa.large_string()), 1 << 40)
-        words = _words(data)
+        words = _words(text_bytes(pa.array(texts, pa.large_string())))
         full = np.flatnonzero(np.diff(words.bounds))
         if not len(full):
             return
@@ -195,8 +194,8 @@ def benchmark_passages(
     ``similarity`` (0.75 or more) is that of the most similar window, which starts
     at ``first_word`` (from 0) and has ``n_words`` words: as many as the item, or the
     whole document if that is shorter. Words are runs of letters
-    and digits; capitals count as small letters, accented Latin ones included. Items with a null id or without words match
-    nothing, and neither do documents with a null or empty text; a document with a
+    and digits; capitals count as small letters, accented Latin ones included. An empty benchmark gives no
+    rows. Items with a null id or without words match nothing, and neither do documents with a null or empty text; a document with a
     null id is returned with that. Rows that repeat an item count once; rows that
     repeat a document are returned for each. Other columns are ignored.
     """

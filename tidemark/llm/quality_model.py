@@ -78,7 +78,8 @@ class QualityModel(NamedTuple):
     def places(self, rows: np.ndarray) -> np.ndarray:
         """For each text and trait, the place of its weight."""
         found = [np.searchsorted(e, x, "right") for e, x in zip(self.edges, rows.T)]
-        return np.stack(found, axis=1) + np.arange(len(self.edges)) * _BINS
+        found = np.stack(found, axis=1) if found else np.zeros((len(rows), 0), np.int64)
+        return found + np.arange(len(self.edges)) * _BINS
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.weights[self.places(rows)].sum(axis=1) + self.offset)))
@@ -136,8 +137,8 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     At most SAMPLE_TEXTS of each are used. The class prior is the share of good
     texts among all labels that aren't held out, times PRIOR_MARGIN and kept between
     0.05 and 0.95.
-    Labels that are null, or of documents that are missing, don't count. Raises
-    ValueError if no good text is left to learn from.
+    Labels that are null, or of documents that are missing, don't count. Without a good
+    and an unlabelled text to learn from, as in an empty table, every text scores 0.5.
     """
     known = labels.select("doc_id", "quality").dropna().filter(~held_out())
     prior = known.agg(F.avg("quality")).first()[0]
@@ -153,8 +154,8 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     sample = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("good", as_list("text").alias("traits"))
     rows = sample.toPandas()
     found = [np.array(rows.traits[rows.good == k].tolist()) for k in (1, 0)]
-    if not len(found[0]):
-        raise ValueError("there is no text with a good label")
+    if not all(map(len, found)):
+        return QualityModel(np.zeros((0, _BINS - 1)), np.zeros(0), 0.0)
     return fit(*found, min(max(PRIOR_MARGIN * prior, 0.05), 0.95))
 
 

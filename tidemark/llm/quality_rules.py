@@ -142,7 +142,8 @@ def judged(docs: DataFrame) -> DataFrame:
     """Each document's counts, whether it fails the base rules, and whether it is kept.
 
     Null and empty texts have no words and fail. Null and repeated ids are returned as
-    they are; other columns are ignored. ``good_probability`` is null for texts that fail.
+    they are; other columns are ignored. ``good_probability`` is null for texts that fail;
+    if all of them do, or the table is empty, there is nothing to estimate.
     """
     spark = docs.sparkSession
     repeated = F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT
@@ -151,7 +152,7 @@ def judged(docs: DataFrame) -> DataFrame:
     rows = stage(rows.withColumn("votes", F.array_join(votes.cast("array<string>"), ",")), run_path(spark, "votes"))
     # There are at most 3 ** 7 patterns, however many documents.
     patterns = rows.filter("NOT base_failed").groupBy("votes").count().orderBy("votes").collect()
-    table = np.array([[int(v) for v in r["votes"].split(",")] for r in patterns]).reshape(len(patterns), -1)
+    table = np.array([[int(v) for v in r["votes"].split(",")] for r in patterns])
     good = estimate(table, np.array([r["count"] for r in patterns])) if patterns else []
     known = spark.createDataFrame([(r["votes"], float(p)) for r, p in zip(patterns, good)], "votes string, p double")
     rows = rows.join(F.broadcast(known), "votes", "left")

@@ -50,7 +50,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def powers(base: int, n: int, _kept: dict[int, np.ndarray] = {}) -> np.ndarray:
     """``base**0 .. base**(n - 1)`` modulo 2**64."""
-    if len(_kept.get(base, ())) < n:
+    if base not in _kept or len(_kept[base]) < n:
         steps = np.full(max(n, BLOCK_BYTES), base, dtype=np.uint64)
         steps[0] = 1
         _kept[base] = np.multiply.accumulate(steps)
