@@ -34,10 +34,43 @@ from pyspark.sql import functions as F
 from tidemark.functions import bucket_of, interval, micros
 
 DEFAULT_BUCKET_US = 15 * 60 * 1_000_000
+#: Rows of one key and bucket that :func:`bucket_width` allows for.
+MAX_BUCKET_ROWS = 5_000_000
+#: With a tolerance of more buckets than this, seeds come from a running window instead of offers.
+MAX_OFFERS = 64
 
 _B, _T, _S, _M = "__bucket", "__time", "__side", "__match"
 
 
+def bucket_width(
+    left: DataFrame,
+    right: DataFrame,
+    *,
+    by: str,
+    on: str,
+    widest_us: int = DEFAULT_BUCKET_US,
+    max_rows: int = MAX_BUCKET_ROWS,
+) -> int:
+    """The widest bucket, by halves of ``widest_us``, of which no key fills one with more than ``max_rows`` rows.
+
+    Rows are counted per key and bucket, and again with narrower buckets until they
+    fit; rows that share key and time collapse in the join and can't be parted. Tables so
+    small that Spark's own estimate of their size rules out a fuller bucket aren't read.
+    """
+    keys = left.select(by, on).unionByName(right.select(by, on))
+    # Distinct keys and times take more than a byte each, however well they are compressed.
+    if keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < max_rows:
+        return widest_us
+    width = widest_us
+    while width > 1:
+        # Repeats count once, as in the join.
+        fullest = keys.dropna().distinct().groupBy(by, bucket_of(on, width)).count().agg(F.max("count")).first()[0] or 0
+        if fullest <= max_rows:
+            break
+        width = max(width >> max((fullest // max_rows).bit_length(), 1), 1)
+    return width
+
+
 def latest_right_per_time(
     right: DataFrame, by: str, on: str, tie_break: Sequence[str], payload: Sequence[str]
 ) -> DataFrame:
@@ -106,7 +139,7 @@ def asof_match(
     match_type = rights.schema[_M].dataType
     lefts = keys.select(by, F.col(on).alias(_T), bucket_of(on, bucket_us).alias(_B))
 
-    if tol is None:
+    if tol is None or tol > MAX_OFFERS * bucket_us:
         seeds = _bucket_seeds(lefts, rights, by, match_type)
     else:
         seeds = _offered_seeds(rights, by, match_type, -(-tol // bucket_us))

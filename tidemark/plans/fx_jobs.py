@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import interval, ntz
 from tidemark.operators import checks
+from tidemark.operators.asof import bucket_width
 from tidemark.plans import conversion, spot_reports
 from tidemark.session import job_path, stage
 from tidemark.sources import csv
@@ -55,9 +56,10 @@ def run_conversion(
     ``output`` (replacing earlier output), then the rows failing the
     pass-through, unsupported and missing-spot checks to ``findings_path``
     with the check's name; findings never stop the run. Returns the written
-    table.
+    table. The as-of join's buckets are made narrow enough for the busiest pair.
     """
     checks.require_empty(checks.check_unique_pair(pair_ref), "check_unique_pair")
+    options.setdefault("bucket_us", bucket_width(ticks, spots, by="ccy_pair", on="timestamp"))
     converted = conversion.convert_prices(ticks, pair_ref, spots, **options)
     converted.write.mode("overwrite").parquet(output)
     stored = spark.read.parquet(output)

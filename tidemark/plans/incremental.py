@@ -1,33 +1,27 @@
 """Keep stored results current when late input arrives, without rebuilding them.
 
-Both stores are Parquet tables split into partitions: converted prices by tick
-hour, the stdev report by a hash bucket of the security. A merge
+A result is stored in versions (see :mod:`tidemark.plans.versions`): converted prices by
+pair and tick hour, the stdev report by security. A merge
 
 1. finds what late rows can touch: (pair, hour) cells within the tolerance
    after a late spot rate, or securities with late snaps;
 2. recomputes only those rows against the complete input;
-3. compares the stored and recomputed rows of each partition by an
-   order-free fingerprint, and
-4. rewrites only the partitions that changed (dynamic partition overwrite),
-   with untouched rows copied as they were.
-
-Without a row-level table format, a partition is the smallest unit that can be
-replaced; rows of a rewritten partition that did not change keep their values.
-The rewrite is first staged as a table in the shared folder, so the overwrite
-never reads the files it replaces and a lost executor costs no lineage.
+3. compares the stored and recomputed rows of each cell by an order-free fingerprint, and
+4. writes only the cells that changed, as a new version. Files already written stay as they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import MICROS_PER_HOUR, bucket_of, interval, ntz
 from tidemark.operators import checks
 from tidemark.operators.lookup import bounded_broadcast
 from tidemark.plans import conversion, stdev_jobs
+from tidemark.plans.versions import read_version, write_changes, write_first
 from tidemark.session import job_path, run_path, stage
 from tidemark.sources.tables import load
 
@@ -37,38 +31,25 @@ RATES_LOADED_BY = "2021-11-22 00:00:00"
 SNAPS_LOADED_BY = "2021-11-21 12:00:00"
 # A value counts as changed if it differs by more than this share of the larger one.
 MIN_CHANGE = 1e-6
-# Hash buckets of the stored report.
-REPORT_BUCKETS = 64
 
 HOUR = "hour_part"
-BUCKET = "bucket"
+# What a correction replaces as a whole.
+PAIR_HOUR, SECURITY = ["ccy_pair", HOUR], ["security_id"]
 
 
-def _fingerprint(df: DataFrame, part: str, columns: Sequence[str]) -> DataFrame:
-    """Per partition: row count and the sum of row hashes (independent of row order)."""
+def _fingerprint(df: DataFrame, cell: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per cell: row count and the sum of row hashes (independent of row order)."""
     # The hash skips nulls, so it also gets where they are.
     h = F.xxhash64(*columns, *(F.isnull(c) for c in columns)).cast("decimal(38,0)")
-    return df.groupBy(part).agg(F.count(F.lit(1)).alias("__n"), F.sum(h).alias("__h"))
+    return df.groupBy(*cell).agg(F.count(F.lit(1)).alias("__n"), F.sum(h).alias("__h"))
 
 
-def _changed_parts(before: DataFrame, after: DataFrame, part: str, columns: Sequence[str]) -> DataFrame:
-    a = _fingerprint(before, part, columns).withColumnRenamed("__n", "__na").withColumnRenamed("__h", "__ha")
-    b = _fingerprint(after, part, columns)
-    joined = a.join(b, part, "full_outer")
-    same = F.coalesce(
-        (F.col("__na") == F.col("__n")) & (F.col("__ha") == F.col("__h")), F.lit(False)
-    )
-    return joined.where(~same).select(part)
-
-
-def _overwrite_parts(content: DataFrame, path: str, part: str) -> None:
-    staged = stage(content, run_path(content.sparkSession, "staging"))
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part)
-        .parquet(path)
-    )
+def _changed_cells(before: DataFrame, after: DataFrame, cell: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The cells whose rows differ, stored because they are read several times."""
+    old = _fingerprint(before, cell, columns).withColumnsRenamed({"__n": "__old_n", "__h": "__old_h"})
+    same = F.col("__old_n").eqNullSafe(F.col("__n")) & F.col("__old_h").eqNullSafe(F.col("__h"))
+    changed = old.join(_fingerprint(after, cell, columns), list(cell), "full_outer").where(~same).select(*cell)
+    return stage(changed, run_path(before.sparkSession, "changed"))
 
 
 # Price conversion.
@@ -84,8 +65,8 @@ def store_conversion(
     """First pass: convert with the rates at hand and store the result by tick hour."""
     checks.require_empty(checks.check_unique_pair(pair_ref), "check_unique_pair")
     converted = with_hour(conversion.convert_prices(ticks, pair_ref, spots))
-    converted.hint("rebalance", HOUR).write.mode("overwrite").partitionBy(HOUR).parquet(path)
-    return spark.read.parquet(path)
+    write_first(converted.hint("rebalance", HOUR), path, [HOUR])
+    return read_version(spark, path, PAIR_HOUR)
 
 
 def merge_late_rates(
@@ -112,18 +93,15 @@ def merge_late_rates(
     ).distinct()
     # One row per pair and hour of the time span at most.
     cells, _ = bounded_broadcast(cells)
-    stored = spark.read.parquet(path)
-    touched = stored.join(cells, ["ccy_pair", HOUR], "left_semi")
+    touched = read_version(spark, path, PAIR_HOUR).join(cells, PAIR_HOUR, "left_semi")
     recomputed = stage(
         with_hour(conversion.convert_prices(touched.select(*conversion.TICK_COLUMNS), pair_ref, spots)),
         run_path(spark, "recomputed"),
     )
-    result_cols = conversion.CONVERTED_COLUMNS
-    changed, _ = bounded_broadcast(_changed_parts(touched, recomputed, HOUR, result_cols))
-    kept = stored.join(changed, HOUR, "left_semi").join(cells, ["ccy_pair", HOUR], "left_anti")
-    fresh = recomputed.join(changed, HOUR, "left_semi")
-    _overwrite_parts(kept.unionByName(fresh), path, HOUR)
-    return spark.read.parquet(path)
+    changed = _changed_cells(touched, recomputed, PAIR_HOUR, conversion.CONVERTED_COLUMNS)
+    small, _ = bounded_broadcast(changed)
+    write_changes(recomputed.join(small, PAIR_HOUR, "left_semi"), changed, path, [HOUR])
+    return read_version(spark, path, PAIR_HOUR)
 
 
 def convert_fx_prices_merge_late_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,15 +117,10 @@ def convert_fx_prices_merge_late_rates(spark: SparkSession, folder: str) -> Data
 # Rolling standard deviation report.
 
 
-def security_bucket(buckets: int = REPORT_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64("security_id"), F.lit(buckets)).cast("int")
-
-
-def store_report(spark: SparkSession, snaps: DataFrame, path: str, buckets: int = REPORT_BUCKETS) -> DataFrame:
-    """First pass: build the report from the snaps at hand and store it by security bucket."""
-    report = stdev_jobs.rolling_stdev_report_of(snaps).withColumn(BUCKET, security_bucket(buckets))
-    report.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    return spark.read.parquet(path)
+def store_report(spark: SparkSession, snaps: DataFrame, path: str) -> DataFrame:
+    """First pass: build the report from the snaps at hand and store it."""
+    write_first(stdev_jobs.rolling_stdev_report_of(snaps), path)
+    return read_version(spark, path, SECURITY)
 
 
 def report_changes(before: DataFrame, after: DataFrame, reported_before: str) -> DataFrame:
@@ -179,7 +152,6 @@ def merge_late_snaps(
     path: str,
     snaps: DataFrame,
     late: DataFrame,
-    buckets: int = REPORT_BUCKETS,
     log_path: str | None = None,
     reported_before: str = SNAPS_LOADED_BY,
 ) -> DataFrame:
@@ -190,21 +162,16 @@ def merge_late_snaps(
     values that change are logged there first (see :func:`report_changes`).
     """
     affected = late.select("security_id").distinct()
-    stored = spark.read.parquet(path)
-    before = stored.join(affected, "security_id", "left_semi")
+    before = read_version(spark, path, SECURITY).join(affected, "security_id", "left_semi")
     recomputed = stage(
-        stdev_jobs.rolling_stdev_report_of(snaps.join(affected, "security_id", "left_semi")).withColumn(BUCKET, security_bucket(buckets)),
-        run_path(spark, "recomputed"),
+        stdev_jobs.rolling_stdev_report_of(snaps.join(affected, "security_id", "left_semi")), run_path(spark, "recomputed")
     )
     if log_path:
         stage(report_changes(before, recomputed, reported_before), log_path)
-    changed, _ = bounded_broadcast(
-        _changed_parts(before, recomputed, BUCKET, stdev_jobs.REPORT_COLUMNS), max_rows=buckets
-    )
-    kept = stored.join(changed, BUCKET, "left_semi").join(affected, "security_id", "left_anti")
-    fresh = recomputed.join(changed, BUCKET, "left_semi")
-    _overwrite_parts(kept.unionByName(fresh), path, BUCKET)
-    return spark.read.parquet(path)
+    changed = _changed_cells(before, recomputed, SECURITY, stdev_jobs.REPORT_COLUMNS)
+    small, _ = bounded_broadcast(changed)
+    write_changes(recomputed.join(small, SECURITY, "left_semi"), changed, path)
+    return read_version(spark, path, SECURITY)
 
 
 def _merged_report(spark: SparkSession, folder: str, log_path: str | None = None) -> DataFrame:
