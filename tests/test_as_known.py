@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows
 from tidemark.operators import series
@@ -66,12 +67,15 @@ def test_late_snaps_show_up_in_later_runs_only(spark):
     snaps = spark.createDataFrame(rows, SECURITY_SNAPS)
     start, end = BASE, BASE + dt.timedelta(hours=39)
     found = published_stdevs(snaps, start, end).toPandas()
-    runs = []
-    for hour in range(40):
-        at = BASE + dt.timedelta(hours=hour)
-        seen = [r for r in rows if r[5] <= at + dt.timedelta(minutes=10)]
-        runs.append(series.rolling_stdev_grid(series.snap_series(spark.createDataFrame(seen, SECURITY_SNAPS)), at, at).distinct())
-    expected = runs[0]
-    for run in runs[1:]:
-        expected = expected.unionByName(run)
-    assert_same_rows(found, expected.coalesce(1).toPandas())
+    # All runs at once, each one with the snaps that it saw under keys of its own.
+    hours = [start + dt.timedelta(hours=h) for h in range(40)]
+    seen = [(f"{r[0]}|{at}", *r[1:]) for at in hours for r in rows if r[5] <= at + dt.timedelta(minutes=10)]
+    run = F.split("security_id", r"\|")
+    expected = (
+        series.snap_series(spark.createDataFrame(seen, SECURITY_SNAPS))
+        .withColumns({"run": run[1].cast("timestamp_ntz"), "security_id": run[0]})
+        .withColumn("upto", F.when(F.col("snap_time") <= F.col("run"), F.col("snap_time")))
+        .groupBy("security_id", F.col("run").alias("snap_time"))
+        .agg(*(F.max_by(f"{c}_filled", "upto").alias(f"{c}_stdev") for c in series.VALUE_COLUMNS))
+    )
+    assert_same_rows(found, expected.toPandas())
