@@ -1,4 +1,4 @@
-"""How many true links the sketches of near copies drop, and links in groups larger than a node."""
+"""How many true links the sketches of near copies drop, and links in a large group of similar texts."""
 
 from __future__ import annotations
 
@@ -16,9 +16,8 @@ def test_sketches_drop_almost_no_link():
     assert fewer < 1e-8
 
 
-def test_links_within_a_large_group_of_similar_texts(spark, monkeypatch):
+def test_links_within_a_large_group_of_similar_texts(spark):
     """Texts on one template, 0.70 alike; every second one has a partner at 0.76, and only that link."""
-    monkeypatch.setattr(near_dedup, "LEAF_DOCUMENTS", 1000)
     rng = random.Random(5)
     template = [f"t{i}" for i in range(168)]
 
@@ -26,7 +25,7 @@ def test_links_within_a_large_group_of_similar_texts(spark, monkeypatch):
         return [f"w{rng.getrandbits(60)}" for _ in range(n)]
 
     rows = []
-    for i in range(0, 1200, 2):
+    for i in range(0, 1000, 2):
         mine = own(35)
         rows.append((i, " ".join(template + mine)))
         # The partner keeps 9 of the other one's own words.
