@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.frames import assert_same_rows, duckdb_result
-from tidemark.plans import both_jobs, continued_reports, fx_jobs, incremental, stdev_jobs
+from tidemark.plans import both_jobs, continued_reports, fx_jobs, incremental, price_reports, security_reports, stdev_jobs
 from tidemark.plans.reference_sql import QUERY_STATEMENTS, statement
 
 QUERIES = {
@@ -39,6 +39,11 @@ QUERIES = {
     "rolling_stdev_continue_from_state": continued_reports.rolling_stdev_continue_from_state,
     "report_change_log": incremental.report_change_log,
     "converted_price_stdev_report": both_jobs.converted_price_stdev_report,
+    "converted_price_bars": price_reports.converted_price_bars,
+    "price_outlier_ticks": price_reports.price_outlier_ticks,
+    "frozen_price_stretches": security_reports.frozen_price_stretches,
+    "stdev_rank_in_history": security_reports.stdev_rank_in_history,
+    "security_price_peers": security_reports.security_price_peers,
     "stdev_as_published": continued_reports.stdev_as_published,
     "incremental_stdev_recurrence": stdev_jobs.incremental_stdev_recurrence,
     "stdev_state_snapshot": stdev_jobs.stdev_state_snapshot,

@@ -21,6 +21,7 @@ GATED = {
     "convert_fx_prices",
     "convert_fx_prices_as_known",
     "convert_fx_prices_one_day",
+    "converted_price_bars",
     "converted_price_stdev_report",
     "end_of_day_converted_price",
     "export_converted_csv",

@@ -57,6 +57,11 @@ QUERY_STATEMENTS = {
     "rolling_stdev_continue_from_state": "stdev_report_later_hours",
     "report_change_log": "report_changes",
     "converted_price_stdev_report": "converted_price_stdevs",
+    "converted_price_bars": "converted_price_bars",
+    "price_outlier_ticks": "price_outliers",
+    "frozen_price_stretches": "frozen_prices",
+    "stdev_rank_in_history": "stdev_ranks",
+    "security_price_peers": "price_peers",
     "stdev_as_published": "stdev_as_published",
     "incremental_stdev_recurrence": "window_stdev_per_snap",
     "stdev_state_snapshot": "state_at_cutoff",
