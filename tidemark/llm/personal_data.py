@@ -5,19 +5,20 @@ numbers and phone numbers. On top of them, generators with a high recall propose
 every span that could be an address, a number or a secret, and these may overlap.
 Gradient-boosted trees score each span by its shape and by the text before it; a
 span is added if it reaches a threshold that was set, for its kind, on spans kept
-apart from learning. The trees learn from the texts themselves: spans that a strict
-test proves (check digits, value ranges, known lengths of keys) against spans that
+apart from learning. The trees learn from the spans of all texts: those that a strict
+test proves (check digits, value ranges, known lengths of keys) against those that
 fail it, and they don't see the test's result.
 
 All work on texts is built-in SQL functions; the trees are scored as one SQL
-expression, so no row leaves the executor's JVM and nothing is shuffled.
+expression, so no row leaves the executor's JVM. Learning shuffles only how many
+spans share the same traits.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
-import numpy as np
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,9 +42,6 @@ PROPOSALS = {
     "number": r"(?<![0-9])[0-9](?:[ ().-]{0,2}+[0-9]){6,}+",
     "secret": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+",
 }
-#: Documents that the trees learn from, at most, and the spans taken from these.
-SAMPLE_DOCUMENTS = 20_000
-SAMPLE_SPANS = 20_000
 #: A kind's threshold is the lowest score above which this share of spans was right.
 MIN_PRECISION = 0.95
 _SHAPE = ("length", "digits", "letters", "capitals", "dots", "blanks", "symbols", "key_before", "quote_before", "plus_before")
@@ -106,8 +104,16 @@ def _proven(kind: str, value: Column) -> Column:
     return F.regexp_like(value, F.lit("^(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|[0-9A-F]{32}|[0-9A-F]{40}|[0-9A-F]{64})$"))
 
 
+def _level(number: Column) -> Column:
+    """A count as the trees see it: exact up to 64, then in sixteen steps for each doubling."""
+    return F.when(number <= 64, number).otherwise(F.floor(16 * F.log2(number)))
+
+
 def _proposals(text: Column, kind: str) -> Column:
-    """The spans that one generator proposes, with the traits that the trees see."""
+    """The spans that one generator proposes, with the traits that the trees see.
+
+    Traits are whole numbers (shares in 32 parts), so that many spans have the same ones.
+    """
 
     def described(span: Column) -> Column:
         value, size = span["value"], F.length(span["value"])
@@ -116,14 +122,17 @@ def _proposals(text: Column, kind: str) -> Column:
         def count(characters: str) -> Column:
             return size - F.length(F.regexp_replace(value, characters, ""))
 
+        def share(characters: str) -> Column:
+            return F.floor(32 * count(characters) / size)
+
         numbers = (
-            size,
-            count("[0-9]") / size,
-            count("[A-Za-z]") / size,
-            count("[A-Z]") / size,
-            count("[.]"),
-            count("[ ()-]"),
-            count("[^A-Za-z0-9 ().-]"),
+            _level(size),
+            share("[0-9]"),
+            share("[A-Za-z]"),
+            share("[A-Z]"),
+            _level(count("[.]")),
+            _level(count("[ ()-]")),
+            _level(count("[^A-Za-z0-9 ().-]")),
             F.regexp_like(before, F.lit("[=:]")).cast("int"),
             F.regexp_like(before, F.lit("[\"'`]$")).cast("int"),
             F.regexp_like(before, F.lit("[+]")).cast("int"),
@@ -148,52 +157,55 @@ class SpanModel:
 
     def __init__(self):
         self.trees: dict[str, list] = {}
-        self.threshold: dict[str, float] = {}
+        self.threshold: dict[str, int] = {}
 
     def score(self, kind: str, span: Column) -> Column:
-        """The sum of the trees' votes; above 0 means personal data more likely than not."""
+        """The sum of the trees' votes in whole thousandths; from 0 on, personal data is more likely than not."""
         traits = [span[name] for name in _SHAPE]
         votes = [F.lit(weight) * _tree(root, traits) for weight, root in self.trees[kind]]
-        return reduce(Column.__add__, votes)
+        return F.floor(1000 * reduce(Column.__add__, votes))
 
 
 def train(docs: DataFrame) -> SpanModel:
-    """Fit the trees on the spans of at most SAMPLE_DOCUMENTS documents, chosen by a hash of their ids.
+    """Fit the trees on the spans of all documents.
 
-    Four fifths of the spans teach the trees, one fifth sets the thresholds. A kind
-    of which the sample has under 20 right or under 20 wrong spans adds nothing.
+    Spans with the same traits are counted and weigh as many. Four fifths of the
+    distinct values teach the trees, one fifth sets the thresholds. A kind with under
+    20 right or under 20 wrong spans to learn from adds nothing.
     """
-    ids = docs.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS)
-    sample = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
     spans = [
-        sample.select(F.explode(_proposals(F.col("text"), kind)).alias("x"))
+        docs.select(F.explode(_proposals(F.col("text"), kind)).alias("x"))
         .select("x.*")
         .withColumn("label", _proven(kind, F.col("value")).cast("double"))
-        .select(F.lit(kind).alias("kind"), "label", F.pmod(F.xxhash64("value"), F.lit(5)).alias("fold"), *_SHAPE)
+        .select(F.lit(kind).alias("kind"), "label", (F.pmod(F.xxhash64("value"), F.lit(5)) == 0).alias("judge"), *_SHAPE)
         for kind in PROPOSALS
     ]
-    rows = reduce(DataFrame.unionByName, spans).orderBy(F.rand(1)).limit(SAMPLE_SPANS).toPandas()
+    rows = reduce(DataFrame.unionByName, spans).groupBy("kind", "label", "judge", *_SHAPE).agg(F.count("*").cast("double").alias("spans"))
+    rows = rows.persist()
+    sizes = rows.groupBy("kind", "judge", "label").agg(F.sum("spans").alias("spans"), F.count("*").alias("rows")).toPandas()
     model = SpanModel()
-    for kind, own in rows.groupby("kind"):
-        teach, judge = own[own.fold > 0], own[own.fold == 0]
-        if min((teach.label == 1).sum(), (teach.label == 0).sum()) < 20 or judge.empty:
+    for kind, size in sizes.groupby("kind"):
+        teach = size[~size.judge]
+        if len(teach) < 2 or teach.spans.min() < 20 or not size.judge.any():
             continue
-        as_vectors = VectorAssembler(inputCols=list(_SHAPE), outputCol="features")
-        frame = as_vectors.transform(docs.sparkSession.createDataFrame(teach[["label", *_SHAPE]]).coalesce(1)).cache()
-        fitted = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1).fit(frame)
-        frame.unpersist()
+        own = rows.where(F.col("kind") == kind)
+        frame = VectorAssembler(inputCols=list(_SHAPE), outputCol="features").transform(own.where("NOT judge"))
+        # Spark looks for split points in as many rows as the square of the bins: here in all.
+        bins = max(128, math.isqrt(int(teach.rows.sum())) + 1)
+        trees = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1, maxBins=bins, weightCol="spans")
+        fitted = trees.fit(frame.select("label", "features", "spans"))
         roots = [t._call_java("rootNode") for t in fitted.trees]
         model.trees[kind] = list(zip(map(float, fitted.treeWeights), roots))
-        scored = docs.sparkSession.createDataFrame(judge[["label", *_SHAPE]]).coalesce(1)
-        scored = scored.select("label", model.score(kind, F.struct(*_SHAPE)).alias("score")).toPandas()
+        # One row for each score, of which there are some ten thousand at most.
+        scored = own.where("judge").groupBy(model.score(kind, F.struct(*_SHAPE)).alias("score"))
+        scored = scored.agg(F.sum("spans").alias("spans"), F.sum(F.col("spans") * F.col("label")).alias("right")).toPandas()
         scored = scored.sort_values("score", ascending=False)
-        right = scored.label.cumsum() / np.arange(1, len(scored) + 1)
-        last = ~scored.score.duplicated(keep="last")
-        good = scored.score[last & (right >= MIN_PRECISION)]
+        good = scored.score[scored.right.cumsum() >= MIN_PRECISION * scored.spans.cumsum()]
         if good.empty:
             del model.trees[kind]
         else:
-            model.threshold[kind] = float(good.min())
+            model.threshold[kind] = int(good.min())
+    rows.unpersist()
     return model
 
 
