@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import gzip
 import math
 import os
 import tempfile
@@ -38,6 +40,18 @@ def test_converted_prices_round_trip(spark):
     )
 
 
+def test_deliverable_is_compressed_and_in_order(spark):
+    path = os.path.join(_scratch(), "out")
+    csv.write_csv(spark.range(3000).selectExpr("(id * 7) % 3000 AS n", "'XV07' AS source").repartition(4), path, order_by=["n"])
+    numbers = []
+    for name in sorted(glob.glob(os.path.join(path, "part-*.csv.gz"))):
+        with gzip.open(name, "rt") as f:
+            header, *lines = f.read().splitlines()
+        assert header == "n,source"
+        numbers += [int(line.split(",")[0]) for line in lines]
+    assert numbers == list(range(3000))
+
+
 def test_pair_ref_csv_with_crlf(spark):
     path = os.path.join(_scratch(), "ref.csv")
     with open(path, "w", newline="") as f:

@@ -5,7 +5,8 @@ an empty quoted string back as null. The deliverable options below keep
 leading and trailing white space (no-break space included), write timestamps to
 the microsecond, quote embedded delimiters, quotes and line breaks, write
 infinities in a form the reader accepts, and mark null with ``\\N`` so that an
-empty string stays an empty string.
+empty string stays an empty string. Files are compressed with gzip, since the same
+rows take several times their Parquet size as plain text.
 """
 
 from __future__ import annotations
@@ -35,13 +36,13 @@ _READ = {**_COMMON, "multiLine": "true", "positiveInf": "Infinity", "negativeInf
 
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as CSV with a header, replacing earlier output at ``path``.
+    """Write ``df`` as gzipped CSV with a header, replacing earlier output at ``path``.
 
     With ``order_by`` the rows are range-partitioned and sorted, so the part
     files, read in name order, hold the rows in that order.
     """
     out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").options(**_COMMON, maxRecordsPerFile=FILE_ROWS).csv(path)
+    out.write.mode("overwrite").options(**_COMMON, compression="gzip", maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
