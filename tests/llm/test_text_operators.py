@@ -12,6 +12,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import (
     decontaminate,
     licences,
@@ -167,17 +168,26 @@ def test_personal_data_formats(docs):
     assert kinds[-2:] == [("ip", "10.0.0.7"), ("ip", "8.1.1.1")] or kinds[-1][0] == "ip"
 
 
-def test_personal_data_is_learnt_from_all_spans(spark):
-    # Made up for the test: 60 phone numbers among 100,000 numbers that are too short for one.
+@pytest.fixture(scope="module")
+def rare_numbers(spark):
+    # Made up for the test: 63 phone numbers among 100,000 numbers that are too short for one.
     texts = F.when(F.col("id") % 400 == 7, F.concat(F.lit("call 202 555 "), 1000 + F.col("id") % 9000)).otherwise(
         F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: 1_000_000 + 4 * F.col("id") + i), " , ")
     )
-    rare = spark.range(25_000).select(F.col("id").alias("doc_id"), texts.alias("text"))
-    model = personal_data.train(rare)
-    found = personal_data.personal_data(rare, model).where("spans <> ''")
+    return spark.range(25_000).select(F.col("id").alias("doc_id"), texts.alias("text"), F.lit(0).cast("long").alias("n_chars"))
+
+
+def test_personal_data_is_learnt_from_all_spans(rare_numbers):
+    found = personal_data.personal_data(rare_numbers).where("spans <> ''")
     assert {r.doc_id for r in found.collect()} == set(range(7, 25_000, 400))
 
 
+def test_pipeline_blacks_out_rare_personal_data(spark, rare_numbers):
+    clean = corpus_pipeline.without_personal_data(spark, rare_numbers, "")
+    assert {r.doc_id for r in clean.where("text = 'call [NUMBER]'").collect()} == set(range(7, 25_000, 400))
+    assert clean.where("text LIKE '%[%'").count() == len(range(7, 25_000, 400))
+
+
 def test_quality_model_on_held_out_texts(spark):
     good = [prose(_RANDOM.randint(30, 200)).capitalize() + "." for _ in range(600)]
     bad = [" ".join(w + "&&&" for w in prose(80).split()) for _ in range(150)]
