@@ -11,8 +11,10 @@ import pandas as pd
 from tests.frames import assert_same_rows
 from tidemark.operators import series
 from tidemark.plans import conversion
+from tidemark.session import shared_dir
 from tidemark.sources.schemas import PAIR_REF, PRICE_TICKS, SECURITY_SNAPS, SPOT_RATES
 from tidemark.streaming import conversion_stream, snap_streams
+from tidemark.streaming.store import replace_parts
 
 BASE = dt.datetime(2021, 11, 20)
 
@@ -74,6 +76,17 @@ def test_late_rate_updates_written_match(spark):
     assert {r.tick_id: r.spot_mid_rate for r in final.collect()} == {1: 111.0, 2: None, 3: 112.0}
 
 
+def test_parts_are_replaced_without_a_second_copy(spark):
+    def copies():
+        return {folder for folder, _, files in os.walk(shared_dir(spark)) if files}
+
+    path, before = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "result"), copies()
+    replace_parts(spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "part long, x string"), path, "part")
+    replace_parts(spark.createDataFrame([(2, "d"), (3, "e")], "part long, x string"), path, "part")
+    assert {(r.part, r.x) for r in spark.read.parquet(path).collect()} == {(1, "a"), (2, "d"), (3, "e")}
+    assert copies() == before
+
+
 def _forget_last_commit(checkpoint, aside):
     """Leave the checkpoint as a stop between a batch's output and its commit would."""
     commits = os.path.join(checkpoint, "commits")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import path_exists, run_path, stage
+from tidemark.session import path_exists
 
 
 def append_batch(df: DataFrame, path: str, part: str, batch_id: int) -> None:
@@ -35,10 +35,12 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def replace_parts(content: DataFrame, path: str, part: str) -> None:
-    """Replace the partitions of ``path`` present in ``content`` with its rows."""
-    staged = stage(content, run_path(content.sparkSession, "staging"))
+    """Replace the partitions of ``path`` present in ``content`` with its rows.
+
+    ``content`` must not be read from ``path``.
+    """
     (
-        staged.write.mode("overwrite")
+        content.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part)
         .parquet(path)
