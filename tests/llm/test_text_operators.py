@@ -214,6 +214,16 @@ def test_repeated_bytes(docs):
         assert found[i].n_removed == len(gone)
 
 
+def test_only_texts_with_a_list_are_shuffled(spark):
+    texts = spark.range(100).selectExpr("id", "id % 7 AS text_hash", "repeat('x', 1000) AS text")
+    lists = spark.createDataFrame([(3, 3, [1]), (8, 1, [2, 5]), (9, 0, [4])], "id long, text_hash long, low array<int>")
+    found = repeated_bytes.with_texts(texts, lists, "left")
+    assert {r.id: r.low for r in found.collect() if r.low} == {3: [1], 8: [2, 5]} and found.count() == 100
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].split("\n")
+    dealt = ["LeftSemi" in "".join(plan[i : i + 3]) for i, x in enumerate(plan) if re.search("Exchange hashpartitioning.*text_hash", x)]
+    assert sorted(dealt) == [False, True]  # the lists, and the texts that have one
+
+
 def test_quality_rules(docs):
     found = by_id(quality_rules.judged(docs))
     for i, text in enumerate(TEXTS):

@@ -6,7 +6,7 @@ their leading bytes, range-partitioned by sampled splitters, sorted in each buck
 token by token, and compared with their neighbours, across the buckets' borders too.
 Ties are ordered by place, so a string with very many copies spreads over buckets.
 
-Only some suffixes need sorting. In every string of 200 bytes, the run of 64 bytes
+Only some suffixes need sorting. In every string of 200 bytes, the run of 128 bytes
 with the smallest hash is an anchor; equal strings have it at the same place. So
 the suffixes at anchors are sorted first. If all that surrounds an anchor occurs
 elsewhere, every string with this anchor is repeated. If only the anchor does, its
@@ -25,19 +25,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import load
-from tidemark.llm.words import Runs, blocks, mix, span_hashes
+from tidemark.llm.words import Runs, blocks, mix, running_sums, span_hashes, window_hashes
 from tidemark.session import run_path, stage
 
 LENGTH = 200
-_ANCHOR = 64
+#: Longer anchors have fewer chance copies whose surroundings differ, but there are more of them.
+_ANCHOR = 128
 #: Anchors that one string of LENGTH bytes chooses from.
 _CHOICE = LENGTH - _ANCHOR + 1
 _HALF = LENGTH // 2
 #: Strings with neighbouring starts that are compared together.
 _GROUP = 16
-#: Lists with up to this many entries in all are broadcast to find their texts (some 100 MB at
-#: most); longer ones are joined by a shuffle.
-BROADCAST_ENTRIES = 1_000_000
+#: Up to this many ids are broadcast, so that only their texts are shuffled; with more, all texts are.
+BROADCAST_IDS = 2_000_000
 
 
 def _sliding(values: np.ndarray, best: np.ufunc, size: int) -> np.ndarray:
@@ -49,13 +49,12 @@ def _sliding(values: np.ndarray, best: np.ufunc, size: int) -> np.ndarray:
     return best(wide[: len(values) - size + 1], wide[size - done :])
 
 
-def anchors(texts: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchors(texts: Runs, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, place in the block, and hash of every anchor."""
     n = len(texts.values)
     if n < LENGTH:
         return (np.zeros(0, np.int64),) * 3
-    starts = np.arange(n - _ANCHOR + 1)
-    hashes = span_hashes(texts.values, starts, starts + _ANCHOR)
+    hashes = window_hashes(sums, _ANCHOR)
     lowest = _sliding(hashes, np.minimum, _CHOICE)
     owner = np.repeat(np.arange(len(texts.bounds) - 1), np.diff(texts.bounds))
     lowest[owner[: len(lowest)] != owner[LENGTH - 1 :]] = 0  # strings that run over a text's end
@@ -77,22 +76,31 @@ def _batch(columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, texts in blocks(batch.column(2)):
-            owner, place, anchor = anchors(texts)
+            sums = running_sums(texts.values)
+            owner, place, anchor = anchors(texts, sums)
             first, size = texts.bounds[owner], np.diff(texts.bounds)[owner]
             low, high = _strings(place - first, size)
-            around = span_hashes(texts.values, first + low, first + high + LENGTH) if len(owner) else anchor
+            around = span_hashes(texts.values, first + low, first + high + LENGTH, sums)
             around = mix(around + (place - first - low).astype(np.uint64))
             ids = (batch.column(k).take(pa.array(owner + row)) for k in (0, 1))
             yield _batch(dict(zip(("id", "text_hash"), ids)) | {"token_a": anchor, "token_b": around, "low": low, "high": high, "align": (place - first) % _GROUP})
 
 
-def _ranges(lows: list[int], highs: list[int], aligns: list[int], size: int) -> np.ndarray:
-    """The starts from each low to each high in ranges of ``size`` starts, as distinct rows (low, high, first)."""
-    found = []
-    for low, high, align in zip(lows, highs, aligns):
-        firsts = np.arange(low - (low - align) % size, high + 1, size)
-        found.append(np.stack([np.maximum(firsts, low), np.minimum(firsts + size - 1, high), firsts], axis=1))
-    return np.unique(np.concatenate(found), axis=0)
+def _ranges(owner: np.ndarray, low: np.ndarray, high: np.ndarray, align: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Each text's starts from low to high in ranges of ``size`` starts, as distinct (owner, low, high, first)."""
+    first = low - (low - align) % size
+    counts = (high - first) // size + 1
+    k = np.repeat(np.arange(len(low)), counts)
+    first = first[k] + size * (np.arange(len(k)) - np.repeat(np.cumsum(counts) - counts, counts))
+    low, high = np.maximum(first, low[k]) - first, np.minimum(first + size - 1, high[k]) - first
+    # One number for each range; the first start can lie up to ``size`` before its text.
+    width = int(first.max(initial=0)) + size + 1
+    ranges = np.unique(((owner[k] * width + first + size) * size + low) * size + high)
+    ranges, high = np.divmod(ranges, size)
+    ranges, low = np.divmod(ranges, size)
+    owner, first = np.divmod(ranges, width)
+    first -= size
+    return owner, first + low, first + high, first
 
 
 def _string_rows(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -104,20 +112,23 @@ def _string_rows(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            given = [batch.column(k).to_pylist() for k in (3, 4, 5)]
+            given = [np.asarray(batch.column(k).flatten()) for k in (3, 4, 5)]
+            counts = np.asarray(pc.list_value_length(batch.column(3)))
+            ends = np.concatenate([[0], np.cumsum(counts)])
             for row, texts in blocks(batch.column(2)):
-                found = [_ranges(*(g[k] for g in given), size) for k in range(row, row + len(texts.bounds) - 1)]
-                owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
-                low, high, first = np.concatenate(found).T
+                n = len(texts.bounds) - 1
+                own = slice(ends[row], ends[row + n])
+                owner, low, high, first = _ranges(np.repeat(np.arange(n), counts[row : row + n]), *(g[own] for g in given), size)
                 at, data = texts.bounds[owner], texts.values
+                sums = running_sums(data)
                 if size == 1:
-                    tokens = span_hashes(data, at + low, at + low + _HALF), span_hashes(data, at + low + _HALF, at + low + LENGTH)
+                    tokens = span_hashes(data, at + low, at + low + _HALF, sums), span_hashes(data, at + low + _HALF, at + low + LENGTH, sums)
                 else:
-                    around = span_hashes(data, at + low, at + high + LENGTH) + (low - first).astype(np.uint64)
-                    tokens = span_hashes(data, at + first + size - 1, at + first + LENGTH), mix(around)
+                    around = span_hashes(data, at + low, at + high + LENGTH, sums) + (low - first).astype(np.uint64)
+                    tokens = span_hashes(data, at + first + size - 1, at + first + LENGTH, sums), mix(around)
                 ids = (batch.column(k).take(pa.array(owner + row)) for k in (0, 1))
                 columns = dict(zip(("id", "text_hash", "token_a", "token_b"), (*ids, *tokens)))
-                yield _batch(columns | {"low": low.copy(), "high": high.copy(), "align": first % _GROUP})
+                yield _batch(columns | {"low": low, "high": high, "align": first % _GROUP})
 
     return split
 
@@ -125,67 +136,68 @@ def _string_rows(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 _ROWS = "id long, text_hash long, token_a long, token_b long, low long, high long, align long"
 
 
-def with_texts(texts: DataFrame, lists: DataFrame, entries: str, how: str) -> DataFrame:
-    """Join texts with lists for some of them; short lists go to the texts instead of all being shuffled."""
-    total = lists.agg(F.sum(F.size(entries) + 1)).first()[0] or 0
-    side = F.broadcast(lists) if total <= BROADCAST_ENTRIES else lists.hint("merge")
-    return texts.join(side, ["id", "text_hash"], how)
+def with_texts(texts: DataFrame, lists: DataFrame, how: str) -> DataFrame:
+    """Join texts with lists for some of them; texts whose id has no list are not shuffled."""
+    key, ids = ["id", "text_hash"], lists.select("id").distinct()
+    if ids.count() > BROADCAST_IDS:
+        return texts.join(lists.hint("merge"), key, how)
+    listed = texts.join(F.broadcast(ids), "id", "left_semi").join(lists.hint("merge"), key, how)
+    if how == "inner":
+        return listed
+    return listed.unionByName(texts.join(F.broadcast(ids), "id", "left_anti"), allowMissingColumns=True)
 
 
-def _neighbours(tokens: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Marks each row of a sorted bucket that has the tokens of a neighbour.
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Marks each row of a sorted bucket that equals a neighbour.
 
-    ``first`` marks the first row with its tokens. ``border`` marks the bucket's first
-    and last row, which may also equal a row of the next bucket.
+    ``shared`` marks rows with a neighbour's ``token_a``, ``repeated`` those with both of
+    its tokens, and ``first`` the first row with its tokens. ``border`` marks the
+    bucket's first and last row, which may also equal a row of the next bucket.
     """
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, before = None, None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            if held is not None:
-                batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-            # The last row waits for the one after it.
-            held = batch.slice(batch.num_rows - 1)
-            if batch.num_rows > 1:
-                yield marked(batch, before, None)
-                before = batch.slice(batch.num_rows - 2, 1)
+    held, before = None, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
         if held is not None:
-            yield marked(held, before, held)
-
-    def marked(batch: pa.RecordBatch, before: pa.RecordBatch | None, last: pa.RecordBatch | None) -> pa.RecordBatch:
-        """Marks all rows but the last, or the bucket's last row alone."""
-        rows = batch if last is not None else batch.slice(0, batch.num_rows - 1)
-        like_before = np.ones(rows.num_rows, bool)
-        like_next = np.ones(rows.num_rows, bool)
-        for name in tokens:
-            own = np.asarray(batch.column(name))
-            like_before[1:] &= own[1 : rows.num_rows] == own[: rows.num_rows - 1]
-            like_before[0] &= before is not None and before.column(name)[0].as_py() == own[0]
-            if last is None:
-                like_next &= own[1:] == own[:-1]
-            else:
-                like_next[:] = False
-        border = np.zeros(rows.num_rows, bool)
-        border[0] = before is None
-        border[-1] |= last is not None
-        flags = [pa.array(x) for x in (like_before | like_next, ~like_before, border)]
-        return pa.RecordBatch.from_arrays([*rows.columns, *flags], [*rows.schema.names, "repeated", "first", "border"])
-
-    return compare
-
-
-def _compared(rows: DataFrame, tokens: list[str], keep: str) -> DataFrame:
-    """Sort all rows by ``tokens`` and mark the ``repeated`` ones; returns those for which ``keep`` holds."""
-    order = [*tokens, "id", "text_hash", "low"]
+            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        # The last row waits for the one after it.
+        held = batch.slice(batch.num_rows - 1)
+        if batch.num_rows > 1:
+            yield _marked(batch, batch.num_rows - 1, before)
+            before = batch.slice(batch.num_rows - 2, 1)
+    if held is not None:
+        yield _marked(held, 1, before)
+
+
+def _marked(batch: pa.RecordBatch, n: int, before: pa.RecordBatch | None) -> pa.RecordBatch:
+    """The first ``n`` rows with their marks; without a row after them, they end the bucket."""
+    last = n == batch.num_rows
+    like_before, like_next, alike = np.ones(n, bool), np.full(n, not last), []
+    for name in ("token_a", "token_b"):
+        own = np.asarray(batch.column(name))
+        like_before[1:] &= own[1:n] == own[: n - 1]
+        like_before[0] &= before is not None and before.column(name)[0].as_py() == own[0]
+        if not last:
+            like_next &= own[1:] == own[:-1]
+        alike.append(like_before | like_next)
+    border = np.zeros(n, bool)
+    border[0] = before is None
+    border[-1] |= last
+    flags = [pa.array(x) for x in (*alike, ~like_before, border)]
+    return pa.RecordBatch.from_arrays([*batch.slice(0, n).columns, *flags], [*batch.schema.names, "shared", "repeated", "first", "border"])
+
+
+def _compared(rows: DataFrame, keep: str) -> DataFrame:
+    """Sort all rows by their tokens and mark equal ones; returns those for which ``keep`` holds."""
+    order = ["token_a", "token_b", "id", "text_hash", "low"]
     dealt = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    marked = dealt.mapInArrow(_neighbours(tokens), f"{_ROWS}, repeated boolean, first boolean, border boolean")
+    marked = dealt.mapInArrow(_neighbours, f"{_ROWS}, shared boolean, repeated boolean, first boolean, border boolean")
     marked = stage(marked.filter(f"border OR {keep}"), run_path(rows.sparkSession, "suffixes"))
     # Two rows a bucket at most: the tokens that lie on both sides of a border.
-    borders = marked.filter("border").groupBy(*tokens).count().filter("count > 1").select(*tokens, F.lit(True).alias("across"))
-    both = marked.join(F.broadcast(borders), tokens, "left")
-    return both.withColumn("repeated", F.col("repeated") | F.coalesce("across", F.lit(False))).filter(keep).select(*marked.columns)
+    for mark, tokens in (("shared", ["token_a"]), ("repeated", ["token_a", "token_b"])):
+        borders = marked.filter("border").groupBy(*tokens).count().filter("count > 1").select(*tokens, F.lit(True).alias("across"))
+        marked = marked.join(F.broadcast(borders), tokens, "left").withColumn(mark, F.col(mark) | F.coalesce("across", F.lit(False))).drop("across")
+    return marked.filter(keep)
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -193,30 +205,34 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     key = ["id", "text_hash"]
     rows, found = texts.mapInArrow(_anchor_rows, _ROWS), []
     for size in (_GROUP, 1):
-        shared = _compared(rows, ["token_a"], "repeated").drop("repeated", "first", "border")
-        shared = _compared(shared, ["token_a", "token_b"], "true")
+        shared = _compared(rows, "shared")
         found.append(shared.filter("repeated").select(*key, "low", "high"))
         # What isn't repeated as a whole is split, with one copy of all that it may be equal to in part.
         parts = shared.filter("NOT repeated").select("token_a").distinct()
         parts = shared.filter("first").join(parts, "token_a", "left_semi")
         lists = parts.groupBy(*key).agg(*(F.collect_list(c).alias(c) for c in ("low", "high", "align")))
         lists = stage(lists, run_path(texts.sparkSession, "parts"))
-        rows = with_texts(texts, lists, "low", "inner").mapInArrow(_string_rows(size), _ROWS)
-    found.append(_compared(rows, ["token_a", "token_b"], "repeated").select(*key, "low", "high"))
+        rows = with_texts(texts, lists, "inner").mapInArrow(_string_rows(size), _ROWS)
+    found.append(_compared(rows, "repeated").select(*key, "low", "high"))
     span = F.struct(F.col("low").alias("start"), (F.col("high") + LENGTH).alias("end"))
     spans = reduce(DataFrame.unionByName, found).groupBy(*key).agg(F.collect_set(span).alias("spans"))
     return stage(spans, run_path(texts.sparkSession, "spans"))
 
 
-def _united(spans: list[dict] | None) -> list[tuple[int, int]]:
-    """Sorted spans without overlaps; spans that touch become one."""
-    found: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
-        if found and start <= found[-1][1]:
-            found[-1] = (found[-1][0], max(end, found[-1][1]))
-        else:
-            found.append((start, end))
-    return found
+def _cut(texts: Runs, owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, Runs]:
+    """Removed bytes and maximal removed runs of each text, and the bytes that remain."""
+    data, bounds = texts
+    size, first = np.diff(bounds), bounds[:-1]
+    # How many spans begin less how many end at each byte; their running sum is how many cover it.
+    edges = np.bincount(first[owner] + start, minlength=len(data) + 1) - np.bincount(first[owner] + end, minlength=len(data) + 1)
+    gone = np.cumsum(edges[:-1]) > 0
+    begins = gone.copy()
+    begins[1:] &= ~gone[:-1]
+    borders = first[(first > 0) & (first < len(data))]
+    begins[borders] = gone[borders]
+    left = bounds - np.concatenate([[0], np.cumsum(gone)])[bounds]
+    runs = np.diff(np.searchsorted(np.flatnonzero(begins), bounds))
+    return size - np.diff(left), runs, Runs(data[~gone], left)
 
 
 def _kept(text: Column, spans: Column) -> Column:
@@ -224,15 +240,17 @@ def _kept(text: Column, spans: Column) -> Column:
 
     @F.arrow_udf("n_removed long, n_spans long, kept binary")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = []
-        for text, own in zip(pc.fill_null(texts, "").to_pylist(), spans.to_pylist()):
-            data, own = text.encode(), _united(own)
-            starts, ends = [0, *(b for _, b in own)], [*(a for a, _ in own), len(data)]
-            kept = b"".join(data[a:b] for a, b in zip(starts, ends))
-            rows.append((len(data) - len(kept), len(own), kept))
-        columns = list(zip(*rows)) or [(), (), ()]
-        kinds = (pa.int64(), pa.int64(), pa.binary())
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["n_removed", "n_spans", "kept"])
+        counts = np.asarray(pc.fill_null(pc.list_value_length(spans), 0))
+        ends, given = np.concatenate([[0], np.cumsum(counts)]), spans.flatten()
+        start, end = (np.asarray(given.field(k)).astype(np.int64) for k in ("start", "end"))
+        names, kinds, parts = ["n_removed", "n_spans", "kept"], (pa.int64(), pa.int64(), pa.binary()), []
+        for row, some in blocks(texts):
+            n = len(some.bounds) - 1
+            own = slice(ends[row], ends[row + n])
+            removed, runs, kept = _cut(some, np.repeat(np.arange(n), counts[row : row + n]), start[own], end[own])
+            data = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(kept.bounds.astype(np.int32)), pa.py_buffer(kept.values)])
+            parts.append(pa.StructArray.from_arrays([pa.array(removed), pa.array(runs), data], names))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(list(zip(names, kinds))))
 
     return cut(text, spans)
 
@@ -249,7 +267,7 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("id"), F.xxhash64(text).alias("text_hash")
     given = docs.select(F.col(id_col).alias("own"), *key, text.alias("text"))
     texts = given.select("id", "text_hash", "text")
-    both = with_texts(given, repeated_spans(texts), "spans", "left")
+    both = with_texts(given, repeated_spans(texts), "left")
     rows = both.select("own", F.octet_length("text").cast("long").alias("n_bytes"), _kept(F.col("text"), F.col("spans")).alias("x"))
     return rows.select(F.col("own").alias(id_col), "n_bytes", "x.*")
 

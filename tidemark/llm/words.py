@@ -93,13 +93,24 @@ def word_spans(texts: Runs, separators: np.ndarray = WHITE_SPACE) -> tuple[np.nd
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, texts.bounds)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of ``data[start:end]`` for all pairs of ``starts`` and ``ends``."""
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """The running sum S that all hashes of strings in ``data`` come from."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_CODES[data] * powers(_BASE, len(data)), out=sums[1:])
+    return sums
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, sums: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of ``data[start:end]`` for all pairs of ``starts`` and ``ends``; ``sums`` are those of ``data``, if known."""
+    sums = running_sums(data) if sums is None else sums
     return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data) + 1)[starts])
 
 
+def window_hashes(sums: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all strings of ``size`` bytes, as ``span_hashes`` has them."""
+    return mix((sums[size:] - sums[:-size]) * powers(_INVERSE, len(sums) - size))
+
+
 def word_hashes(texts: Runs, separators: np.ndarray = WHITE_SPACE) -> Runs:
     """Hashes of all words, A-Z taken as a-z."""
     starts, ends, bounds = word_spans(texts, separators)
